@@ -115,7 +115,7 @@ class Layers:
 
 def _lake(spark: SparkSession, purpose: str) -> Lakehouse:
     pin_session(spark)
-    return Lakehouse(spark, fresh_folder(spark, purpose))
+    return Lakehouse(spark, fresh_folder(spark, purpose), new=True)
 
 
 def _load_bronze(spark: SparkSession, data_dir: str, purpose: str) -> tuple[Lakehouse, dict]:

@@ -72,54 +72,62 @@ def read_bulk_folder(spark: SparkSession, root: str) -> DataFrame:
 _MEMBER_SCHEMA = "archive string, member string, member_bytes bigint"
 
 
-def _open_seekable(uri: str):
-    import pyarrow.fs as pafs
-
-    fs, path = pafs.FileSystem.from_uri(uri)
-    return fs.open_input_file(path)
-
-
-def _list_members(batches):
-    import zipfile
-
-    import pandas as pd
-
-    for pdf in batches:
-        rows = []
-        for uri in pdf["path"]:
-            with _open_seekable(uri) as handle, zipfile.ZipFile(handle) as archive:
-                for info in archive.infolist():
-                    if not info.is_dir():
-                        rows.append((uri, info.filename, info.file_size))
-        yield pd.DataFrame(rows, columns=["archive", "member", "member_bytes"])
-
-
-def _member_lines(batches, chunk_rows: int = 20000):
-    import zipfile
-
-    import pandas as pd
-
-    def emit(buf):
-        return pd.DataFrame(buf, columns=["source_file", "line_no", "line"]).astype({"line_no": "int32"})
-
-    for pdf in batches:
-        for uri, members in pdf.groupby("archive")["member"]:
-            with _open_seekable(uri) as handle, zipfile.ZipFile(handle) as archive:
-                for member in members:
-                    buf = []
-                    with archive.open(member) as stream:
-                        for line_no, raw in enumerate(stream, start=1):
-                            text = raw.decode("utf-8", errors="replace")
-                            if text.endswith("\n"):
-                                text = text[:-1]
-                            if text.endswith("\r"):
-                                text = text[:-1]
-                            buf.append((member, line_no, text))
-                            if len(buf) >= chunk_rows:
-                                yield emit(buf)
-                                buf = []
-                    if buf:
-                        yield emit(buf)
+# The task functions below are built as closures with their imports inside,
+# so they are shipped to Python workers by value and need nothing installed
+# there beyond pandas and pyarrow.
+
+
+def _member_lister():
+    def list_members(batches):
+        import zipfile
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            rows = []
+            for uri in pdf["path"]:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_file(path) as handle, zipfile.ZipFile(handle) as archive:
+                    for info in archive.infolist():
+                        if not info.is_dir():
+                            rows.append((uri, info.filename, info.file_size))
+            yield pd.DataFrame(rows, columns=["archive", "member", "member_bytes"])
+
+    return list_members
+
+
+def _line_reader(chunk_rows: int = 20000):
+    def member_lines(batches):
+        import zipfile
+
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        def emit(buf):
+            return pd.DataFrame(buf, columns=["source_file", "line_no", "line"]).astype({"line_no": "int32"})
+
+        for pdf in batches:
+            for uri, members in pdf.groupby("archive")["member"]:
+                fs, path = pafs.FileSystem.from_uri(uri)
+                with fs.open_input_file(path) as handle, zipfile.ZipFile(handle) as archive:
+                    for member in members:
+                        buf = []
+                        with archive.open(member) as stream:
+                            for line_no, raw in enumerate(stream, start=1):
+                                text = raw.decode("utf-8", errors="replace")
+                                if text.endswith("\n"):
+                                    text = text[:-1]
+                                if text.endswith("\r"):
+                                    text = text[:-1]
+                                buf.append((member, line_no, text))
+                                if len(buf) >= chunk_rows:
+                                    yield emit(buf)
+                                    buf = []
+                        if buf:
+                            yield emit(buf)
+
+    return member_lines
 
 
 def read_bar_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> DataFrame:
@@ -136,9 +144,9 @@ def read_bar_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> Da
         .load(root)
         .select("path")
     )
-    members = archives.mapInPandas(_list_members, _MEMBER_SCHEMA).where(F.col("member").endswith(".txt"))
+    members = archives.mapInPandas(_member_lister(), _MEMBER_SCHEMA).where(F.col("member").endswith(".txt"))
     # Spread members over tasks so one large archive is read by many tasks.
     spread = members.repartition(F.col("archive"), F.col("member"))
-    lines = spread.mapInPandas(_member_lines, LINE_SCHEMA)
+    lines = spread.mapInPandas(_line_reader(), LINE_SCHEMA)
     kept = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     return parse_bulk_lines(kept)

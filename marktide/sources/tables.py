@@ -64,12 +64,15 @@ def with_column_comments(df: DataFrame, comments: dict[str, str] | None) -> Data
 class Lakehouse:
     """The bronze, silver, gold and audit tables of one deployment under ``root``."""
 
-    def __init__(self, spark: SparkSession, root: str, register: bool = True):
+    def __init__(self, spark: SparkSession, root: str, register: bool = True, new: bool = False):
+        """Open the tables under ``root``; ``new=True`` says the folder was just created empty."""
         self.spark = spark
         self.root = root.rstrip("/")
         self.register = register
         self._snapshots: dict[str, Snapshot] = {}
-        self._loaded = False
+        self._loaded = new
+        self._appendable: set[str] = set()
+        self._new = new
 
     # --- locations -----------------------------------------------------
     def location(self, name: str) -> str:
@@ -174,20 +177,25 @@ class Lakehouse:
 
     def ensure_append_table(self, name: str, schema: StructType, comment: str | None = None) -> None:
         """Create an append-only table with a declared schema if it is missing."""
-        try:
-            self.spark.read.schema(schema).parquet(self.append_location(name)).schema
-            exists = True
-        except AnalysisException:
-            exists = False
+        if name in self._appendable:
+            return
+        exists = False
+        if not self._new:
+            try:
+                self.spark.read.schema(schema).parquet(self.append_location(name)).schema
+                exists = True
+            except AnalysisException:
+                exists = False
         if not exists:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.append_location(name))
+        self._appendable.add(name)
         if self.register:
             layer = name.split(".")[0]
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
-            if not self.spark.catalog.tableExists(name):
-                self.spark.catalog.createTable(
-                    name, path=self.append_location(name), source="parquet", schema=schema, description=comment or ""
-                )
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+            self.spark.catalog.createTable(
+                name, path=self.append_location(name), source="parquet", schema=schema, description=comment or ""
+            )
 
     def append(self, df: DataFrame, name: str, schema: StructType) -> None:
         """Append rows to an append-only table in one write job."""
