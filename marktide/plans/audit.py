@@ -73,3 +73,47 @@ def audit_run_summary(audit: DataFrame) -> DataFrame:
         ),
         (F.col("__tasks") == 3).alias("complete"),
     )
+
+
+# --- reference statements (DuckDB, over the run_metrics table) ---------------
+
+# The latest run's audit rows by task.
+RUN_REPORT_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY task, rows_in, rows_out, rejects, duplicates) AS INTEGER) AS row_no,
+       task, rows_in, rows_out, rejects, duplicates, run_ts
+FROM run_metrics
+WHERE run_id = (SELECT run_id FROM run_metrics ORDER BY run_ts DESC, run_id DESC LIMIT 1)
+"""
+
+# The ten newest audit rows.
+RECENT_RUNS_SQL = """
+SELECT CAST(row_number() OVER (ORDER BY run_ts DESC, run_id, task) AS INTEGER) AS row_no,
+       run_id, task, rows_in, rows_out, rejects, duplicates, run_ts
+FROM run_metrics
+ORDER BY run_ts DESC, run_id, task
+LIMIT 10
+"""
+
+# Runs at which compaction falls due: every 50th distinct run per catalog.
+COMPACTION_SCHEDULE_SQL = """
+SELECT catalog, run_id, run_ts, run_number FROM (
+  SELECT catalog, run_id, run_ts,
+         row_number() OVER (PARTITION BY catalog ORDER BY run_ts, run_id) AS run_number
+  FROM (SELECT run_id, any_value(catalog) AS catalog, max(run_ts) AS run_ts FROM run_metrics GROUP BY run_id))
+WHERE run_number % 50 = 0
+"""
+
+# One row per audited run.
+AUDIT_RUN_SUMMARY_SQL = """
+SELECT run_id, any_value(catalog) AS catalog, any_value(env) AS env, any_value(run_date) AS run_date,
+       max(run_ts) AS run_ts, count(*) AS appended_rows, CAST(floor(count(*) / 3) AS BIGINT) AS copies,
+       max(CASE WHEN task = 'bronze' THEN rows_in END) AS bronze_rows_in,
+       max(CASE WHEN task = 'silver' THEN rows_out END) AS silver_rows_out,
+       max(CASE WHEN task = 'silver' THEN rejects END) AS silver_rejects,
+       max(CASE WHEN task = 'silver' THEN duplicates END) AS silver_duplicates,
+       max(CASE WHEN task = 'gold' THEN rows_out END) AS gold_rows_out,
+       max(CASE WHEN task = 'silver' THEN rejects END)
+         / nullif(CAST(max(CASE WHEN task = 'silver' THEN rows_in END) AS DOUBLE), 0) AS reject_rate,
+       count(DISTINCT CASE WHEN task IN ('bronze', 'silver', 'gold') THEN task END) = 3 AS complete
+FROM run_metrics GROUP BY run_id
+"""

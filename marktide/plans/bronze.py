@@ -125,3 +125,33 @@ def bronze_metrics(prices: LoadCounts, trades: LoadCounts) -> dict[str, int]:
     rows_in = prices.rows_in + trades.rows_in
     rows_out = prices.rows_out + trades.rows_out
     return {"rows_in": rows_in, "rows_out": rows_out, "rejects": 0, "duplicates": max(rows_in - rows_out, 0)}
+
+
+# --- reference statements (DuckDB) -----------------------------------------
+
+# Bronze price rows from the landed_price_bars relation: newest download wins.
+BRONZE_PRICES_STAGE = (
+    "bronze_prices",
+    """
+SELECT ticker, date, open, high, low, close, volume, source_file
+FROM landed_price_bars
+QUALIFY row_number() OVER (
+  PARTITION BY ticker, date
+  ORDER BY nullif(regexp_extract(regexp_extract(source_file, '[^/]*$'), '^.*_([0-9]{8})_([0-9]{8})\\.csv$', 2), '')
+           DESC NULLS LAST,
+           source_file DESC, line_no DESC) = 1
+""",
+)
+
+# Bronze trade rows from the trade_feed table: latest message per key wins.
+BRONZE_TRADES_STAGE = (
+    "bronze_trades",
+    """
+SELECT trade_id, version, symbol, side, qty, price, trade_ts, book, received_at
+FROM trade_feed
+QUALIFY row_number() OVER (
+  PARTITION BY trade_id, version
+  ORDER BY received_at DESC, symbol DESC NULLS LAST, side DESC NULLS LAST, qty DESC NULLS LAST,
+           price DESC NULLS LAST, trade_ts DESC NULLS LAST, book DESC NULLS LAST) = 1
+""",
+)

@@ -77,3 +77,45 @@ def build_gold(lake: Lakehouse, at: datetime | None = None) -> dict[str, int]:
     lake.replace(positions, GOLD_POSITIONS, TABLE_COMMENTS[GOLD_POSITIONS], COLUMN_COMMENTS[GOLD_POSITIONS])
     n = {k: o.get["rows"] for k, o in obs.items()}
     return {"rows_in": n["clean"], "rows_out": n["pnl"] + n["positions"], "rejects": 0, "duplicates": 0}
+
+
+# --- reference statements (DuckDB) -----------------------------------------
+
+# P&L rows by DuckDB's own as-of join, an independent algorithm.
+DAILY_PNL_STAGE = (
+    "daily_pnl",
+    """
+SELECT c.trade_id, c.book, c.symbol, c.side, c.qty, c.price AS trade_price, c.trade_date,
+       p.date AS close_date, p.close AS close_price,
+       CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS signed_qty,
+       (p.close - c.price) * CAST(CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS DOUBLE) AS pnl
+FROM clean_trades c
+ASOF LEFT JOIN silver_prices p ON c.symbol = p.symbol AND c.trade_date >= p.date
+""",
+)
+
+BOOK_POSITIONS_STAGE = (
+    "book_positions",
+    """
+SELECT book, symbol,
+       CAST(sum(CASE WHEN side = 'BUY' THEN qty ELSE -qty END) AS BIGINT) AS net_qty,
+       CAST(sum(qty) AS BIGINT) AS gross_qty,
+       sum(qty * price) / nullif(CAST(sum(qty) AS DOUBLE), 0) AS avg_price,
+       count(*) AS trade_count
+FROM clean_trades
+GROUP BY book, symbol
+""",
+)
+
+
+def gold_chain(final: str) -> str:
+    """Reference statement over the whole chain up to gold, then ``final``."""
+    from marktide.plans.silver import silver_chain
+
+    return silver_chain(final, (DAILY_PNL_STAGE, BOOK_POSITIONS_STAGE))
+
+
+# P&L rows without the processing time.
+DAILY_PNL_SQL = gold_chain("SELECT * FROM daily_pnl")
+# Positions without the processing time.
+BOOK_POSITIONS_SQL = gold_chain("SELECT * FROM book_positions")

@@ -43,3 +43,34 @@ def ingest_coverage(tickers: DataFrame, files: DataFrame) -> DataFrame:
     joined = tickers.join(per_ticker, "ticker", "left")
     counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("files_ok", "files_empty", "files_not_csv")]
     return joined.select("ticker", "entry_no", *counts).withColumn("landed", F.col("files_ok") > 0)
+
+
+# --- reference statements (DuckDB, over the raw input tables) ---------------
+
+# Clean requested tickers with their first position.
+NORMALIZE_WATCHLIST_SQL = """
+SELECT ticker, min(entry_no) AS entry_no FROM (
+  SELECT entry_no, upper(regexp_replace(ticker, '^\\s+|\\s+$', '', 'g')) AS ticker FROM watchlist)
+WHERE ticker IS NOT NULL AND ticker <> ''
+  AND NOT (entry_no = (SELECT min(entry_no) FROM watchlist) AND ticker = 'TICKER')
+GROUP BY ticker
+"""
+
+# Per requested ticker, landed files by status.
+INGEST_COVERAGE_SQL = f"""
+WITH tickers AS ({NORMALIZE_WATCHLIST_SQL}),
+screened AS (
+  SELECT regexp_extract(regexp_extract(path, '[^/]*$'), '^(.*)_[0-9]{{8}}_[0-9]{{8}}\\.csv$', 1) AS ticker,
+         CASE WHEN regexp_replace(body, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty'
+              WHEN NOT contains(lower(split_part(regexp_replace(body, '^\\s+|\\s+$', '', 'g'), chr(10), 1)),
+                                'date') THEN 'not_csv'
+              ELSE 'ok' END AS status
+  FROM landed_files)
+SELECT t.ticker, t.entry_no,
+       coalesce(count_if(s.status = 'ok'), 0) AS files_ok,
+       coalesce(count_if(s.status = 'empty'), 0) AS files_empty,
+       coalesce(count_if(s.status = 'not_csv'), 0) AS files_not_csv,
+       coalesce(count_if(s.status = 'ok'), 0) > 0 AS landed
+FROM tickers t LEFT JOIN screened s ON s.ticker = t.ticker
+GROUP BY t.ticker, t.entry_no
+"""

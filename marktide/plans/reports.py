@@ -13,6 +13,8 @@ from marktide.functions.rules import REASON_SEPARATOR, rule_names
 from marktide.functions.trading import signed_qty
 from marktide.operators.dedupe import keep_first
 from marktide.operators.numbering import number_rows, number_top
+from marktide.plans.gold import gold_chain
+from marktide.plans.silver import silver_chain
 
 
 def _count() -> Column:
@@ -331,3 +333,218 @@ def book_exposure(valued: DataFrame) -> DataFrame:
         F.sum(mv).alias("net_exposure"),
         F.sum(F.abs(mv)).alias("gross_exposure"),
     )
+
+
+# --- reference statements (DuckDB, over the raw input tables) ---------------
+
+
+# Bars and date span per bronze ticker.
+PRICE_COVERAGE_SQL = silver_chain(
+    "SELECT ticker, count(*) AS rows, min(date) AS min_date, max(date) AS max_date "
+    "FROM bronze_prices GROUP BY ticker ORDER BY ticker"
+)
+
+# Earliest and latest bronze bar date.
+BAR_DATE_BOUNDS_SQL = silver_chain("SELECT min(date) AS min_date, max(date) AS max_date FROM bronze_prices")
+
+# One-row profile of bronze trades before validation.
+PROFILE_RAW_TRADES_SQL = silver_chain(
+    """
+SELECT count(*) AS total,
+       count_if(trade_id IS NULL OR trade_id = '') AS bad_trade_id,
+       count_if(version IS NULL) AS null_version,
+       count_if(qty IS NOT NULL AND NOT regexp_full_match(qty, '-?[0-9]+')) AS non_numeric_qty,
+       count_if(price IS NOT NULL AND NOT regexp_full_match(price, '-?[0-9]+(\\.[0-9]+)?')) AS non_numeric_price,
+       count_if(symbol = 'QQXQQ.US') AS unknown_symbol_rows,
+       count(DISTINCT trade_id) AS distinct_trade_ids
+FROM bronze_trades
+"""
+)
+
+# Trade keys the feed sent more than once.
+TRADE_KEY_CONFLICTS_SQL = """
+SELECT trade_id, version, count(*) AS messages,
+       count(DISTINCT row(symbol, side, qty, price, trade_ts, book)) AS distinct_contents,
+       min(received_at) AS first_received_at, max(received_at) AS last_received_at,
+       count(DISTINCT row(symbol, side, qty, price, trade_ts, book)) > 1 AS conflicting
+FROM trade_feed
+GROUP BY trade_id, version
+HAVING count(*) > 1
+"""
+
+# Bronze trades received more than a day after execution.
+LATE_ARRIVALS_SQL = silver_chain(
+    """
+SELECT trade_id, version, symbol, ts_cast, received_at,
+       (epoch_us(received_at) - epoch_us(ts_cast)) / 3600000000.0 AS delay_hours
+FROM cast_trade_fields
+WHERE ts_cast IS NOT NULL AND (epoch_us(received_at) - epoch_us(ts_cast)) / 3600000000.0 > 24
+"""
+)
+
+# Quarantined trades per combined reason.
+REJECTION_SUMMARY_SQL = silver_chain(
+    "SELECT rejection_reason, count(*) AS rows FROM flagged_trades WHERE rejection_reason <> '' "
+    "GROUP BY rejection_reason ORDER BY rows DESC, rejection_reason"
+)
+
+# Trades each single rule rejects.
+RULE_HIT_COUNTS_SQL = silver_chain(
+    """
+SELECT r.reason, CAST(r.rule_order AS INTEGER) AS rule_order,
+       count_if(list_contains(string_split(f.rejection_reason, '; '), r.reason)) AS rows,
+       count_if(list_contains(string_split(f.rejection_reason, '; '), r.reason)) / count(*) AS share
+FROM (SELECT unnest(['null_or_empty_trade_id', 'null_version', 'non_numeric_qty', 'non_numeric_price',
+                     'non_parseable_trade_ts', 'non_positive_qty', 'non_positive_price', 'invalid_side',
+                     'unknown_symbol']) AS reason,
+             unnest(generate_series(1, 9)) AS rule_order) r
+CROSS JOIN flagged_trades f
+GROUP BY r.reason, r.rule_order
+"""
+)
+
+# One-row funnel of the silver layer.
+SILVER_FUNNEL_SQL = silver_chain(
+    """
+SELECT prices_rows_in, prices_rows_out, trades_rows_in, trades_rows_quarantined,
+       trades_rows_in - trades_rows_quarantined AS trades_rows_pre_dedup,
+       trades_rows_in - trades_rows_quarantined - trades_rows_out AS trades_rows_deduped,
+       trades_rows_out
+FROM (SELECT (SELECT count(*) FROM bronze_prices) AS prices_rows_in,
+             (SELECT count(*) FROM silver_prices) AS prices_rows_out,
+             (SELECT count(*) FROM bronze_trades) AS trades_rows_in,
+             (SELECT count(*) FROM flagged_trades WHERE rejection_reason <> '') AS trades_rows_quarantined,
+             (SELECT count(*) FROM clean_trades) AS trades_rows_out)
+"""
+)
+
+# Per trade id: versions, valid versions, the live one.
+CORRECTION_HISTORY_SQL = silver_chain(
+    """
+SELECT f.trade_id, count(*) AS versions, max(f.version) AS max_version,
+       count_if(f.rejection_reason = '') AS valid_versions,
+       any_value(c.version) AS live_version,
+       coalesce(any_value(c.version) = max(f.version), false) AS live_is_latest
+FROM flagged_trades f LEFT JOIN clean_trades c ON c.trade_id = f.trade_id
+WHERE f.trade_id IS NOT NULL AND f.trade_id <> ''
+GROUP BY f.trade_id
+"""
+)
+
+# One-row reconciliation of gold against silver.
+GOLD_RECONCILIATION_SQL = gold_chain(
+    """
+SELECT (SELECT count(*) FROM clean_trades) AS clean_trades,
+       (SELECT count(*) FROM daily_pnl) AS pnl_rows,
+       (SELECT count_if(close_price IS NULL) FROM daily_pnl) AS pnl_no_close_match,
+       (SELECT count(*) FROM book_positions) AS positions_rows
+"""
+)
+
+# First ten P&L rows by trade date then trade id.
+PNL_PREVIEW_SQL = gold_chain(
+    """
+SELECT CAST(row_number() OVER (ORDER BY trade_date ASC NULLS FIRST, trade_id) AS INTEGER) AS row_no,
+       trade_id, book, symbol, side, qty, trade_price, trade_date, close_date, close_price, signed_qty, pnl
+FROM daily_pnl
+ORDER BY trade_date ASC NULLS FIRST, trade_id
+LIMIT 10
+"""
+)
+
+# All positions numbered by book then symbol.
+POSITIONS_REPORT_SQL = gold_chain(
+    """
+SELECT row_number() OVER (ORDER BY book ASC NULLS FIRST, symbol ASC NULLS FIRST) AS row_no,
+       book, symbol, net_qty, gross_qty, avg_price, trade_count
+FROM book_positions
+"""
+)
+
+# P&L per book and trade date.
+PNL_BY_BOOK_DAY_SQL = gold_chain(
+    """
+SELECT book, trade_date, count(*) AS trades, count(pnl) AS marked, sum(pnl) AS total_pnl,
+       coalesce(sum(CASE WHEN qty IS NOT NULL AND trade_price IS NOT NULL THEN qty * trade_price END), 0.0)
+         AS gross_notional
+FROM daily_pnl GROUP BY book, trade_date
+"""
+)
+
+# P&L summary per symbol.
+PNL_BY_SYMBOL_SQL = gold_chain(
+    """
+SELECT symbol, count(*) AS trades, count_if(close_price IS NULL) AS unmarked,
+       CAST(sum(signed_qty) AS BIGINT) AS net_qty, sum(pnl) AS total_pnl, max(close_date) AS last_close_date
+FROM daily_pnl GROUP BY symbol
+"""
+)
+
+# Trades marked at an earlier day's close.
+STALE_MARKS_SQL = gold_chain(
+    """
+SELECT trade_id, symbol, trade_date, close_date, CAST(trade_date - close_date AS INTEGER) AS stale_days
+FROM daily_pnl WHERE close_date IS NOT NULL AND close_date < trade_date
+"""
+)
+
+# Trades without a close, with why.
+UNMARKED_TRADES_SQL = gold_chain(
+    """
+SELECT trade_id, symbol, trade_date,
+       CASE WHEN trade_date IS NULL THEN 'no_trade_date'
+            WHEN symbol NOT IN (SELECT symbol FROM silver_prices) THEN 'no_bars_for_symbol'
+            ELSE 'before_first_bar' END AS reason
+FROM daily_pnl WHERE close_price IS NULL
+"""
+)
+
+# Trade VWAP per symbol and day against the close.
+DAILY_TRADE_VWAP_SQL = gold_chain(
+    """
+SELECT d.symbol, d.trade_date, d.trades, d.volume, d.vwap, p.close,
+       CASE WHEN p.close <> 0 THEN d.vwap / p.close - 1 END AS vwap_vs_close
+FROM (SELECT symbol, trade_date, count(*) AS trades, CAST(coalesce(sum(qty), 0) AS BIGINT) AS volume,
+             sum(CASE WHEN qty IS NOT NULL AND price IS NOT NULL THEN qty * price END)
+               / nullif(CAST(sum(CASE WHEN qty IS NOT NULL AND price IS NOT NULL THEN qty END) AS DOUBLE), 0) AS vwap
+      FROM clean_trades WHERE trade_date IS NOT NULL GROUP BY symbol, trade_date) d
+LEFT JOIN silver_prices p ON p.symbol = d.symbol AND p.date = d.trade_date
+"""
+)
+
+# Net position per book and symbol at the end of each trade date.
+RUNNING_POSITIONS_SQL = gold_chain(
+    """
+SELECT book, symbol, trade_date, day_trades, day_net_qty,
+       CAST(sum(day_net_qty) OVER (PARTITION BY book, symbol ORDER BY trade_date
+                                   ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS cum_net_qty
+FROM (SELECT book, symbol, trade_date, count(*) AS day_trades,
+             CAST(sum(CASE WHEN side = 'BUY' THEN qty ELSE -qty END) AS BIGINT) AS day_net_qty
+      FROM clean_trades WHERE trade_date IS NOT NULL GROUP BY book, symbol, trade_date)
+"""
+)
+
+_LAST_CLOSE = """
+SELECT symbol, date AS last_close_date, close AS last_close FROM silver_prices
+QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY date DESC) = 1
+"""
+
+# Positions valued at latest closes.
+POSITION_MARKET_VALUE_SQL = gold_chain(
+    f"""
+SELECT p.book, p.symbol, p.net_qty, l.last_close_date, l.last_close,
+       CAST(p.net_qty AS DOUBLE) * l.last_close AS market_value
+FROM book_positions p LEFT JOIN ({_LAST_CLOSE}) l ON l.symbol = p.symbol
+"""
+)
+
+# Gross and net exposure per book.
+BOOK_EXPOSURE_SQL = gold_chain(
+    f"""
+SELECT book, count(*) AS positions, count(market_value) AS valued,
+       sum(market_value) AS net_exposure, sum(abs(market_value)) AS gross_exposure
+FROM (SELECT p.book, CAST(p.net_qty AS DOUBLE) * l.last_close AS market_value
+      FROM book_positions p LEFT JOIN ({_LAST_CLOSE}) l ON l.symbol = p.symbol)
+GROUP BY book
+"""
+)

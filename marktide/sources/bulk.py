@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.functions.casts import parse_compact_date, parse_double, parse_long
+from marktide.functions.sqltext import sql_compact_date, sql_double, sql_long
 from marktide.sources.text import data_lines, field
 
 BULK_BAR_COLUMNS = ("source_file", "line_no", "ticker", "date", "open", "high", "low", "close", "volume")
@@ -150,3 +151,32 @@ def read_bar_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> Da
     lines = spread.mapInPandas(_line_reader(), LINE_SCHEMA)
     kept = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     return parse_bulk_lines(kept)
+
+
+# --- reference statement (DuckDB, over the bulk_files table) ---------------
+
+
+BULK_BARS_STAGE = (
+    "bulk_bars",
+    f"""
+SELECT source_file, line_no, upper(f[1]) AS ticker,
+       {sql_compact_date("f[3]")} AS date,
+       {sql_double("f[5]")} AS open, {sql_double("f[6]")} AS high,
+       {sql_double("f[7]")} AS low, {sql_double("f[8]")} AS close,
+       {sql_long("f[9]")} AS volume
+FROM (
+  SELECT source_file, CAST(line_no AS INTEGER) AS line_no, string_split(line, ',') AS f
+  FROM (
+    SELECT source_file, regexp_replace(raw, '\\r$', '') AS line, line_no
+    FROM (
+      SELECT path AS source_file, unnest(parts) AS raw, unnest(generate_series(1, len(parts))) AS line_no
+      FROM (SELECT path, string_split(body, chr(10)) AS parts FROM bulk_files WHERE suffix(path, '.txt'))
+    )
+  )
+  WHERE line_no > 1 AND line <> ''
+)
+""",
+)
+
+# Every data line of the bulk dump as a bronze bar.
+READ_BULK_BARS_SQL = f"WITH {BULK_BARS_STAGE[0]} AS ({BULK_BARS_STAGE[1]})\nSELECT * FROM bulk_bars"

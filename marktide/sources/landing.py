@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.functions.casts import parse_bar_date, parse_double, parse_long
+from marktide.functions.sqltext import chain, sql_double, sql_iso_date, sql_long
 from marktide.sources.text import data_lines, field, file_name
 
 # File name of a price download: ticker, window start, window end.
@@ -116,3 +117,48 @@ def read_price_folder(spark: SparkSession, root: str, at: Column | None = None)
     )
     bars = landed_price_bars(files)
     return bars.withColumn("ingested_at", at if at is not None else F.current_timestamp())
+
+
+# --- reference statements (DuckDB, over the landed_files table) -------------
+
+
+
+LANDED_PRICE_BARS_STAGE = (
+    "landed_price_bars",
+    f"""
+SELECT source_file, line_no,
+       regexp_extract(regexp_extract(source_file, '[^/]*$'), '^(.*)_[0-9]{{8}}_[0-9]{{8}}\\.csv$', 1) AS ticker,
+       {sql_iso_date("f[1]")} AS date,
+       {sql_double("f[2]")} AS open,
+       {sql_double("f[3]")} AS high,
+       {sql_double("f[4]")} AS low,
+       {sql_double("f[5]")} AS close,
+       {sql_long("f[6]")} AS volume
+FROM (
+  SELECT source_file, CAST(line_no AS INTEGER) AS line_no, string_split(line, ',') AS f
+  FROM (
+    SELECT source_file, regexp_replace(raw, '\\r$', '') AS line, line_no
+    FROM (
+      SELECT path AS source_file, unnest(parts) AS raw, unnest(generate_series(1, len(parts))) AS line_no
+      FROM (SELECT path, string_split(body, chr(10)) AS parts FROM landed_files)
+    )
+  )
+  WHERE line_no > 1 AND line <> ''
+)
+""",
+)
+
+# Every data line of every landed file, typed, with its ticker.
+LANDED_PRICE_BARS_SQL = chain([LANDED_PRICE_BARS_STAGE], "SELECT * FROM landed_price_bars")
+
+# Each landed file's name, UTF-8 size and screening status.
+SCREEN_LANDING_SQL = """
+SELECT path,
+       regexp_extract(path, '[^/]*$') AS file_name,
+       CAST(octet_length(encode(body)) AS BIGINT) AS bytes,
+       CASE WHEN regexp_replace(body, '^\\s+|\\s+$', '', 'g') = '' THEN 'empty'
+            WHEN NOT contains(lower(split_part(regexp_replace(body, '^\\s+|\\s+$', '', 'g'), chr(10), 1)), 'date')
+            THEN 'not_csv'
+            ELSE 'ok' END AS status
+FROM landed_files
+"""
