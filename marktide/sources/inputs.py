@@ -14,5 +14,19 @@ INPUT_NAMES = ("landed_files", "trade_feed", "watchlist", "bulk_files", "run_met
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Scan one raw input of a data folder."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    """Scan one raw input of a data folder, spread over the cluster's cores."""
+    return spread(spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet"))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Redistribute a scan that yields fewer partitions than the cluster has cores.
+
+    Parquet splits at row groups, so one large row group is read by a single
+    task, and everything up to the first shuffle (parsing, casting, partial
+    aggregation) would run there. A scan of many files already has enough
+    splits and is returned unchanged, with no extra shuffle.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= cores:
+        return df
+    return df.repartition(cores)

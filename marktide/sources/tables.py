@@ -14,7 +14,9 @@ Tables are also registered in the session catalog as ``layer.table`` with
 their table comment and column comments, so ``spark.table`` works; the commit
 log stays the source of truth and survives a restarted application.
 
-One writer per table is assumed, as with any scheduled batch job.
+One writer per table is assumed, as with any scheduled batch job. Commit
+entries are small JSON files written from the driver and published by a
+rename; for storage pyarrow cannot open, they are written by Spark instead.
 """
 
 from __future__ import annotations
@@ -40,6 +42,21 @@ _LOG_SCHEMA = StructType(
 )
 
 
+def _arrow_fs(root: str):
+    """A pyarrow filesystem and bare path for ``root``, or None when pyarrow cannot open it."""
+    try:
+        import pyarrow.fs as pafs
+
+        if root.startswith("file:"):
+            return pafs.LocalFileSystem(), "/" + root[len("file:"):].lstrip("/")
+        if root.startswith("/"):
+            return pafs.LocalFileSystem(), root
+        uri = "s3://" + root[len("s3a://"):] if root.startswith("s3a://") else root
+        return pafs.FileSystem.from_uri(uri)
+    except Exception:
+        return None
+
+
 @dataclass(frozen=True)
 class Snapshot:
     version: int
@@ -73,6 +90,8 @@ class Lakehouse:
         self._loaded = new
         self._appendable: set[str] = set()
         self._new = new
+        self._databases: set[str] = set()
+        self._fs = _arrow_fs(self.root)
 
     # --- locations -----------------------------------------------------
     def location(self, name: str) -> str:
@@ -84,27 +103,50 @@ class Lakehouse:
 
     # --- reading ---------------------------------------------------------
     def refresh(self) -> None:
-        """Read the commit logs of all data tables in one scan."""
+        """Read the commit logs of all data tables."""
         self._snapshots = {}
+        rows = self._list_commits() if self._fs else self._scan_commits()
+        for layer, table, version, folder in rows:
+            name = f"{layer}.{table}"
+            current = self._snapshots.get(name)
+            if current is None or version > current.version:
+                self._snapshots[name] = Snapshot(version, f"{self.location(name)}/{folder}")
+        self._loaded = True
+
+    def _list_commits(self) -> list[tuple[str, str, int, str]]:
+        import json
+
+        import pyarrow.fs as pafs
+
+        fs, base = self._fs
+        try:
+            infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
+        except OSError:
+            return []
+        rows = []
+        for info in infos:
+            parts = info.path[len(base):].strip("/").split("/")
+            if len(parts) == 4 and parts[2] == "_commits" and parts[3].endswith(".json"):
+                with fs.open_input_stream(info.path) as handle:
+                    entry = json.loads(handle.read().decode("utf-8"))
+                rows.append((parts[0], parts[1], int(entry["version"]), entry["snapshot"]))
+        return rows
+
+    def _scan_commits(self) -> list[tuple[str, str, int, str]]:
         try:
             logs = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/*/*/_commits")
-            rows = (
-                logs.select(
-                    F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/([^/]+)/_commits/[^/]+$", 1).alias("layer"),
-                    F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)/([^/]+)/_commits/[^/]+$", 2).alias("table"),
+            pattern = r"([^/]+)/([^/]+)/_commits/[^/]+$"
+            return [
+                (r["layer"], r["table"], r["version"], r["snapshot"])
+                for r in logs.select(
+                    F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).alias("layer"),
+                    F.regexp_extract(F.col("_metadata.file_path"), pattern, 2).alias("table"),
                     "version",
                     "snapshot",
-                )
-                .groupBy("layer", "table")
-                .agg(F.max_by("snapshot", "version").alias("snapshot"), F.max("version").alias("version"))
-                .collect()
-            )
+                ).collect()
+            ]
         except AnalysisException:
-            rows = []
-        for row in rows:
-            name = f"{row['layer']}.{row['table']}"
-            self._snapshots[name] = Snapshot(row["version"], f"{self.location(name)}/{row['snapshot']}")
-        self._loaded = True
+            return []
 
     def snapshot(self, name: str) -> Snapshot | None:
         """The newest committed snapshot of a data table, or None."""
@@ -124,6 +166,8 @@ class Lakehouse:
 
     def history(self, name: str) -> DataFrame:
         """The commit log of a data table."""
+        if self._fs:
+            return self.spark.read.schema(_LOG_SCHEMA).json(self._log(name))
         return self.spark.read.schema(_LOG_SCHEMA).parquet(self._log(name))
 
     # --- writing ---------------------------------------------------------
@@ -145,16 +189,38 @@ class Lakehouse:
         if partitions is not None:
             out = out.coalesce(partitions)
         out.write.mode("errorifexists").parquet(path)
-        entry = self.spark.createDataFrame(
-            [(version, folder, datetime.now(timezone.utc), operation, comment)], _LOG_SCHEMA
-        )
-        entry.coalesce(1).write.mode("append").parquet(self._log(name))
+        self._log_commit(name, version, folder, operation, comment)
         snap = Snapshot(version, path)
         self._snapshots[name] = snap
         if self.register:
-            self._register(name, path, comment)
+            self._register(name, path, comment, out.schema)
         return snap
 
+    def _log_commit(self, name: str, version: int, folder: str, operation: str, comment: str | None) -> None:
+        """Record a committed snapshot: one small entry, published by a rename."""
+        committed_at = datetime.now(timezone.utc)
+        if self._fs:
+            import json
+
+            fs, base = self._fs
+            layer, table = name.split(".")
+            log = f"{base}/{layer}/{table}/_commits"
+            fs.create_dir(log, recursive=True)
+            entry = {
+                "version": version,
+                "snapshot": folder,
+                "committed_at": committed_at.isoformat(),
+                "operation": operation,
+                "comment": comment,
+            }
+            staged = f"{log}/.{version:08d}.json.{uuid.uuid4().hex[:8]}"
+            with fs.open_output_stream(staged) as out:
+                out.write(json.dumps(entry).encode("utf-8"))
+            fs.move(staged, f"{log}/{version:08d}.json")
+            return
+        entry = self.spark.createDataFrame([(version, folder, committed_at, operation, comment)], _LOG_SCHEMA)
+        entry.coalesce(1).write.mode("append").parquet(self._log(name))
+
     def replace(
         self,
         df: DataFrame,
@@ -165,11 +231,13 @@ class Lakehouse:
         """Replace data and schema, then reapply comments."""
         return self.commit(df, name, comment, column_comments, operation="replace")
 
-    def _register(self, name: str, path: str, comment: str | None) -> None:
+    def _register(self, name: str, path: str, comment: str | None, schema: StructType | None = None) -> None:
         layer = name.split(".")[0]
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+        if layer not in self._databases:
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer} LOCATION '{self.root}/{layer}'")
+            self._databases.add(layer)
         self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        self.spark.catalog.createTable(name, path=path, source="parquet", description=comment or "")
+        self.spark.catalog.createTable(name, path=path, source="parquet", schema=schema, description=comment or "")
 
     # --- append-only tables ------------------------------------------------
     def append_location(self, name: str) -> str:
