@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from marktide.operators.numbering import number_top
+from marktide.operators.numbering import number_rows, number_top
 
 RUN_COLUMNS = ("task", "rows_in", "rows_out", "rejects", "duplicates", "run_ts")
 
@@ -39,8 +39,9 @@ def runs(audit: DataFrame) -> DataFrame:
 
 def compaction_schedule(audit: DataFrame, every: int = 50) -> DataFrame:
     """Runs at which periodic compaction falls due: every ``every``-th distinct run per catalog."""
-    w = Window.partitionBy("catalog").orderBy("run_ts", "run_id")
-    numbered = runs(audit).withColumn("run_number", F.row_number().over(w).cast("bigint"))
+    numbered = number_rows(
+        runs(audit), F.date_trunc("month", "run_ts"), [F.col("run_ts"), F.col("run_id")], "run_number", ["catalog"]
+    )
     return numbered.where(F.col("run_number") % every == 0).select("catalog", "run_id", "run_ts", "run_number")
 
 

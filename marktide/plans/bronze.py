@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marktide.operators.upsert import merge_by_rank
 from marktide.plans.layout import BRONZE_PRICES, BRONZE_TRADES, COLUMN_COMMENTS, TABLE_COMMENTS
-from marktide.sources.landing import landed_price_bars, window_end
+from marktide.sources.landing import landed_price_bars, ticker_from_path, window_end
 from marktide.sources.tables import Lakehouse
 
 PRICE_KEYS = ("ticker", "date")
@@ -81,9 +81,12 @@ def merge_trades(existing: DataFrame | None, feed: DataFrame, at: datetime | Non
     return merge_by_rank(target, batch, TRADE_KEYS, trade_rank()).select(*BRONZE_TRADE_COLUMNS)
 
 
-def require_usable_ticker(bars: DataFrame) -> None:
-    """Fail when no bar carries a ticker, so an empty landing cannot empty later layers."""
-    if bars.where(F.col("ticker") != "").isEmpty():
+def require_usable_ticker(landed_files: DataFrame) -> None:
+    """Fail when no landed file name carries a ticker, before anything is written.
+
+    Only file names are read, so the check costs a listing-sized scan.
+    """
+    if landed_files.select("path").where(ticker_from_path("path") != "").isEmpty():
         raise ValueError("no landed price file has a usable ticker; nothing was written")
 
 
@@ -103,8 +106,8 @@ def load_bronze_prices(lake: Lakehouse, landed_files: DataFrame, at: datetime |
     Creates the table with comments on the first load. Returns the number of
     parsed bars and the table size afterwards, counted while writing.
     """
+    require_usable_ticker(landed_files)
     bars = landed_price_bars(landed_files)
-    require_usable_ticker(bars)
     existing = lake.read(BRONZE_PRICES) if lake.exists(BRONZE_PRICES) else None
     seen, kept = Observation("bars_in"), Observation("prices_out")
     merged = merge_prices(existing, bars.observe(seen, _count()), at).observe(kept, _count())

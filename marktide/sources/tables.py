@@ -57,6 +57,16 @@ def _arrow_fs(root: str):
         return None
 
 
+def _fs_path(uri: str) -> str:
+    """The path pyarrow expects for a file URI reported by Spark."""
+    from urllib.parse import unquote, urlparse
+
+    parsed = urlparse(uri)
+    if parsed.scheme in ("", "file", "hdfs", "viewfs"):
+        return unquote(parsed.path)
+    return unquote(parsed.netloc + parsed.path)
+
+
 @dataclass(frozen=True)
 class Snapshot:
     version: int
@@ -276,15 +286,27 @@ class Lakehouse:
         return self.spark.read.schema(schema).parquet(self.append_location(name))
 
     # --- maintenance -------------------------------------------------------
-    def file_stats(self, name: str) -> DataFrame:
-        """One row: rows, data files and bytes of the current snapshot."""
+    def file_stats(self, name: str) -> dict[str, int]:
+        """Rows, data files and bytes of the current snapshot.
+
+        Files and bytes come from the file listing; rows from a count that
+        Parquet answers from file footers.
+        """
         df = self.read(name)
-        files = df.select(F.col("_metadata.file_path").alias("f"), F.col("_metadata.file_size").alias("b"))
-        return files.groupBy("f").agg(F.count(F.lit(1)).alias("n"), F.first("b").alias("b")).agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("bigint").alias("rows"),
-            F.count(F.lit(1)).cast("bigint").alias("files"),
-            F.coalesce(F.sum("b"), F.lit(0)).cast("bigint").alias("bytes"),
-        )
+        files = [f for f in df.inputFiles() if not f.rsplit("/", 1)[-1].startswith(("_", "."))]
+        size = None
+        if self._fs:
+            fs, _ = self._fs
+            local = [_fs_path(f) for f in files]
+            try:
+                size = sum(info.size for info in fs.get_file_info(local))
+            except OSError:
+                size = None
+        if size is None:
+            size = df.select(F.col("_metadata.file_path"), F.col("_metadata.file_size")).distinct().agg(
+                F.coalesce(F.sum("file_size"), F.lit(0))
+            ).first()[0]
+        return {"rows": df.count(), "files": len(files), "bytes": int(size)}
 
     def compact(self, name: str, target_file_bytes: int = 128 * 1024 * 1024) -> dict[str, int]:
         """Rewrite the current snapshot into files of about ``target_file_bytes``.
@@ -292,13 +314,13 @@ class Lakehouse:
         Rows are unchanged; readers switch to the new snapshot only once it is
         fully written. Returns the row and file counts before and after.
         """
-        before = self.file_stats(name).first()
+        before = self.file_stats(name)
         files_after = max(1, min(before["files"], math.ceil(before["bytes"] / max(1, target_file_bytes))))
         comment = self._comment_of(name)
         # The scan already packs small files into read partitions; coalescing
         # merges them without a shuffle.
         self.commit(self.read(name), name, comment, operation="compact", partitions=files_after)
-        after = self.file_stats(name).first()
+        after = self.file_stats(name)
         return {
             "rows_before": before["rows"],
             "rows_after": after["rows"],
