@@ -511,3 +511,9 @@ def approx_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_pnl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail quantiles of per-trade P&L per book."""
     return estimates.approx_pnl_quantiles(Layers(spark, data_dir).pnl)
+
+
+def daily_position_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's end-of-day positions valued at as-of closes, for every calendar day."""
+    layers = Layers(spark, data_dir)
+    return reports.daily_position_values(layers.clean, layers.silver_prices)

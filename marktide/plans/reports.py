@@ -13,6 +13,7 @@ from marktide.functions.rules import REASON_SEPARATOR, rule_names
 from marktide.functions.trading import signed_qty
 from marktide.operators.dedupe import keep_first
 from marktide.operators.numbering import number_rows, number_top
+from marktide.plans.bars import calendar_closes
 from marktide.plans.gold import gold_chain
 from marktide.plans.silver import silver_chain
 
@@ -548,3 +549,62 @@ FROM (SELECT p.book, CAST(p.net_qty AS DOUBLE) * l.last_close AS market_value
 GROUP BY book
 """
 )
+
+
+def daily_position_values(clean: DataFrame, prices: DataFrame) -> DataFrame:
+    """End-of-day position of every book and symbol valued at the as-of close, for every calendar day.
+
+    Days run from the position's first dated trade through the latest bar
+    date of any symbol. net_qty is the running sum of signed quantities up
+    to and including the day; close_date and close are the latest bar of the
+    symbol on or before the day (NULL before its first bar); market_value is
+    net_qty * close. Positions are carried forward between trade dates by
+    generating each span's days, and closes come from the same carry-forward
+    over bars, so the result is produced by equality joins only.
+    """
+    last_day = prices.select(F.max("date")).scalar()
+    daily = running_positions(clean)
+    w = Window.partitionBy("book", "symbol").orderBy("trade_date")
+    spans = daily.select(
+        "book",
+        "symbol",
+        "cum_net_qty",
+        "trade_date",
+        F.coalesce(F.date_sub(F.lead("trade_date").over(w), 1), F.greatest(F.col("trade_date"), last_day)).alias(
+            "__until"
+        ),
+    )
+    days = spans.select(
+        "book", "symbol", F.explode(F.sequence("trade_date", "__until")).alias("day"), F.col("cum_net_qty").alias("net_qty")
+    )
+    closes = calendar_closes(prices).select(
+        F.col("symbol").alias("__s"), F.col("day").alias("__d"), "close_date", "close"
+    )
+    joined = days.join(closes, (days["symbol"] == closes["__s"]) & (days["day"] == closes["__d"]), "left")
+    return joined.select(
+        "book", "symbol", "day", "net_qty", "close_date", "close",
+        (F.col("net_qty").cast("double") * F.col("close")).alias("market_value"),
+    )
+
+
+# Daily end-of-day position values per book and symbol.
+DAILY_POSITION_VALUES_SQL = gold_chain(
+    """
+SELECT d.book, d.symbol, d.day, d.net_qty, p.date AS close_date, p.close,
+       CAST(d.net_qty AS DOUBLE) * p.close AS market_value
+FROM (
+  SELECT r.book, r.symbol, CAST(g.day AS DATE) AS day, r.cum_net_qty AS net_qty
+  FROM (
+    SELECT book, symbol, trade_date,
+           sum(day_net_qty) OVER (PARTITION BY book, symbol ORDER BY trade_date
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS cum_net_qty,
+           coalesce(lead(trade_date) OVER (PARTITION BY book, symbol ORDER BY trade_date) - 1,
+                    greatest(trade_date, (SELECT max(date) FROM silver_prices))) AS until
+    FROM (SELECT book, symbol, trade_date,
+                 sum(CASE WHEN side = 'BUY' THEN qty ELSE -qty END) AS day_net_qty
+          FROM clean_trades WHERE trade_date IS NOT NULL GROUP BY book, symbol, trade_date)
+  ) r, LATERAL (SELECT unnest(generate_series(r.trade_date, r.until, INTERVAL 1 DAY)) AS day) g
+) d
+ASOF LEFT JOIN silver_prices p ON p.symbol = d.symbol AND d.day >= p.date
+"""
+)
