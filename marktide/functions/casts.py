@@ -12,25 +12,28 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Optional sign and digits, surrounding white space allowed.
-LONG_SHAPE = r"^\s*[+-]?[0-9]+\s*$"
+LONG_SHAPE = r"^\s*[+-]?[0-9]+\s*\z"
 
 # Decimal or exponent notation with an optional trailing d or f, or NaN and
 # Infinity in any case; optional sign; surrounding white space allowed.
-DOUBLE_SHAPE = r"(?i)^\s*[+-]?(nan|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?)\s*$"
+DOUBLE_SHAPE = r"(?i)^\s*[+-]?(nan|infinity|([0-9]+\.?[0-9]*|\.[0-9]+)(e[+-]?[0-9]+)?[df]?)\s*\z"
 
 # YYYY, YYYY-MM or YYYY-MM-DD (one-digit month and day allowed), optionally a
 # space or T and HH:MM, HH:MM:SS or HH:MM:SS.fraction, then an optional zone
 # Z or +HH:MM / -HH:MM; surrounding white space allowed.
 TIMESTAMP_SHAPE = (
     r"^\s*[0-9]{4}(-[0-9]{1,2}(-[0-9]{1,2}"
-    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?\s*$"
+    r"([ T][0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]+)?)?(Z|[+-][0-9]{2}:[0-9]{2})?)?)?)?\s*\z"
 )
 
+# Patterns end in \z (end of input): Java's $ also matches before a final
+# line break, which would let "12\n" pass as a number.
+
 # ISO calendar date, one-digit month or day accepted.
-ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+ISO_DATE_SHAPE = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}\z"
 
 # Eight-digit yyyyMMdd date.
-COMPACT_DATE_SHAPE = r"^[0-9]{8}$"
+COMPACT_DATE_SHAPE = r"^[0-9]{8}\z"
 
 
 def _col(c: Column | str) -> Column:

@@ -50,8 +50,8 @@ def bar_date_bounds(bronze_prices: DataFrame) -> DataFrame:
 
 # Number-shape tests of the raw profile; deliberately stricter than the casts,
 # so '+5' and ' 12 ' count as non-numeric here.
-PROFILE_INTEGER_SHAPE = r"^-?[0-9]+$"
-PROFILE_DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?$"
+PROFILE_INTEGER_SHAPE = r"^-?[0-9]+\z"
+PROFILE_DECIMAL_SHAPE = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def profile_raw_trades(bronze_trades: DataFrame, sentinel: str = "QQXQQ.US") -> DataFrame:

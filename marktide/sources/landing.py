@@ -19,7 +19,7 @@ from marktide.functions.sqltext import chain, sql_double, sql_iso_date, sql_long
 from marktide.sources.text import data_lines, field, file_name
 
 # File name of a price download: ticker, window start, window end.
-PRICE_FILE_NAME = r"^(.*)_([0-9]{8})_([0-9]{8})\.csv$"
+PRICE_FILE_NAME = r"^(.*)_([0-9]{8})_([0-9]{8})\.csv\z"
 
 BAR_COLUMNS = ("date", "open", "high", "low", "close", "volume")
 
