@@ -59,30 +59,59 @@ SENTINEL_SYMBOL = "QQXQQ.US"
 SAMPLE_SEED = 7
 PLAIN_UPSERT_SPLIT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
+# Stages stored once by jobs whose plans read them more than once: marks read
+# the clean trades twice (lookups and join back) and bronze prices twice
+# (known tickers and silver bars); funnels read bronze trades several times.
+MARK_STAGES = ("bronze_prices", "clean")
+TRADE_STAGES = ("bronze_prices", "bronze_trades")
+PRICE_STAGES = ("bronze_prices",)
 
-class Layers:
-    """The layer rows of one data folder, composed lazily without writing tables."""
 
-    def __init__(self, spark: SparkSession, data_dir: str, at: datetime | None = None):
+class Layers:
+    """The layer rows of one data folder, composed for one job.
+
+    Stages named in ``keep`` (any of ``bronze_prices``, ``bronze_trades``,
+    ``clean``) are written once as Parquet under a fresh folder in the shared
+    location and read back. A job keeps the stages its plan would otherwise
+    compute twice: the write cuts their lineage, and later branches scan
+    stored columns instead of repeating the parse and shuffles that made
+    them. Stages read once stay lazy so Catalyst plans them with their
+    consumer.
+    """
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, at: datetime | None = None, keep: tuple[str, ...] = ()
+    ):
         pin_session(spark)
         self.spark = spark
         self.data_dir = data_dir
         self.at = at or datetime.now(timezone.utc)
+        self.keep = frozenset(keep)
+        self._folder: str | None = None
 
     def input(self, name: str) -> DataFrame:
         return read_input(self.spark, self.data_dir, name)
 
+    def _stored(self, df: DataFrame, name: str) -> DataFrame:
+        if name not in self.keep:
+            return df
+        if self._folder is None:
+            self._folder = fresh_folder(self.spark, "stages")
+        path = f"{self._folder}/{name}"
+        df.write.parquet(path)
+        return self.spark.read.parquet(path)
+
     @cached_property
     def bars(self) -> DataFrame:
         return bars_of(self.input("landed_files"))
 
     @cached_property
     def bronze_prices(self) -> DataFrame:
-        return merge_prices(None, self.bars, self.at)
+        return self._stored(merge_prices(None, self.bars, self.at), "bronze_prices")
 
     @cached_property
     def bronze_trades(self) -> DataFrame:
-        return merge_trades(None, self.input("trade_feed"), self.at)
+        return self._stored(merge_trades(None, self.input("trade_feed"), self.at), "bronze_trades")
 
     @cached_property
     def known(self) -> DataFrame:
@@ -102,7 +131,7 @@ class Layers:
 
     @cached_property
     def clean(self) -> DataFrame:
-        return clean_trades(self.flagged)
+        return self._stored(clean_trades(self.flagged), "clean")
 
     @cached_property
     def pnl(self) -> DataFrame:
@@ -263,7 +292,7 @@ def profile_raw_trades(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def silver_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-row funnel of the silver layer."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=TRADE_STAGES)
     return reports.silver_funnel(
         layers.bronze_prices, layers.silver_prices, layers.bronze_trades, layers.quarantine, layers.clean
     )
@@ -337,7 +366,7 @@ def gold_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pnl_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """First ten P&L rows by trade date and trade id."""
-    return reports.pnl_preview(Layers(spark, data_dir).pnl)
+    return reports.pnl_preview(Layers(spark, data_dir, keep=MARK_STAGES).pnl)
 
 
 def positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -347,28 +376,28 @@ def positions_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pnl_by_book_day(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L per book and trade date."""
-    return reports.pnl_by_book_day(Layers(spark, data_dir).pnl)
+    return reports.pnl_by_book_day(Layers(spark, data_dir, keep=MARK_STAGES).pnl)
 
 
 def pnl_by_symbol(spark: SparkSession, data_dir: str) -> DataFrame:
     """P&L summary per symbol."""
-    return reports.pnl_by_symbol(Layers(spark, data_dir).pnl)
+    return reports.pnl_by_symbol(Layers(spark, data_dir, keep=MARK_STAGES).pnl)
 
 
 def stale_marks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades marked at an earlier day's close."""
-    return reports.stale_marks(Layers(spark, data_dir).pnl)
+    return reports.stale_marks(Layers(spark, data_dir, keep=MARK_STAGES).pnl)
 
 
 def unmarked_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trades without a close, with why."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=MARK_STAGES)
     return reports.unmarked_trades(layers.pnl, layers.silver_prices)
 
 
 def daily_trade_vwap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trade VWAP per symbol and day against the close."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
     return reports.daily_trade_vwap(layers.clean, layers.silver_prices)
 
 
@@ -379,13 +408,13 @@ def running_positions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def position_market_value(spark: SparkSession, data_dir: str) -> DataFrame:
     """Positions valued at latest closes."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
     return reports.position_market_value(layers.positions, layers.silver_prices)
 
 
 def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     """Gross and net exposure per book."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
     return reports.book_exposure(reports.position_market_value(layers.positions, layers.silver_prices))
 
 
@@ -510,10 +539,10 @@ def approx_top_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_pnl_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tail quantiles of per-trade P&L per book."""
-    return estimates.approx_pnl_quantiles(Layers(spark, data_dir).pnl)
+    return estimates.approx_pnl_quantiles(Layers(spark, data_dir, keep=MARK_STAGES).pnl)
 
 
 def daily_position_values(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each book's end-of-day positions valued at as-of closes, for every calendar day."""
-    layers = Layers(spark, data_dir)
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
     return reports.daily_position_values(layers.clean, layers.silver_prices)
