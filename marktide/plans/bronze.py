@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from marktide.operators.upsert import merge_by_rank
 from marktide.plans.layout import BRONZE_PRICES, BRONZE_TRADES, COLUMN_COMMENTS, TABLE_COMMENTS
-from marktide.sources.landing import landed_price_bars, ticker_from_path, window_end
+from marktide.sources.landing import LANDED_PRICE_BARS_STAGE, landed_price_bars, ticker_from_path, window_end
 from marktide.sources.tables import Lakehouse
 
 PRICE_KEYS = ("ticker", "date")
@@ -158,3 +158,35 @@ QUALIFY row_number() OVER (
            price DESC NULLS LAST, trade_ts DESC NULLS LAST, book DESC NULLS LAST) = 1
 """,
 )
+
+# Bronze price rows of one full load (load time excluded).
+BRONZE_PRICES_SQL = (
+    "WITH "
+    + ",\n".join(f"{n} AS ({b})" for n, b in (LANDED_PRICE_BARS_STAGE, BRONZE_PRICES_STAGE))
+    + "\nSELECT * FROM bronze_prices"
+)
+
+# Bronze trade rows of one full load (load time excluded).
+BRONZE_TRADES_SQL = f"WITH {BRONZE_TRADES_STAGE[0]} AS ({BRONZE_TRADES_STAGE[1]})\nSELECT * FROM bronze_trades"
+
+# Plain-key upsert of the bars landed from 2024 into the rows landed before.
+UPSERT_PRICES_PLAIN_KEYS_SQL = (
+    "WITH "
+    + ",\n".join(
+        [
+            f"{LANDED_PRICE_BARS_STAGE[0]} AS ({LANDED_PRICE_BARS_STAGE[1]})",
+            "early_bars AS (SELECT b.* FROM landed_price_bars b JOIN landed_files f ON f.path = b.source_file "
+            "WHERE f.modified_at < TIMESTAMPTZ '2024-01-01 00:00:00+00')",
+            "late_bars AS (SELECT b.* FROM landed_price_bars b JOIN landed_files f ON f.path = b.source_file "
+            "WHERE f.modified_at >= TIMESTAMPTZ '2024-01-01 00:00:00+00')",
+            "target AS (" + BRONZE_PRICES_STAGE[1].replace("FROM landed_price_bars", "FROM early_bars") + ")",
+            "source AS (" + BRONZE_PRICES_STAGE[1].replace("FROM landed_price_bars", "FROM late_bars") + ")",
+        ]
+    )
+    + """
+SELECT * FROM target t
+WHERE NOT EXISTS (SELECT 1 FROM source s WHERE s.ticker = t.ticker AND s.date = t.date)
+UNION ALL
+SELECT * FROM source
+"""
+)

@@ -119,3 +119,35 @@ def gold_chain(final: str) -> str:
 DAILY_PNL_SQL = gold_chain("SELECT * FROM daily_pnl")
 # Positions without the processing time.
 BOOK_POSITIONS_SQL = gold_chain("SELECT * FROM book_positions")
+
+# Row counts of the gold layer.
+BUILD_GOLD_LAYER_SQL = gold_chain(
+    """
+SELECT (SELECT count(*) FROM clean_trades) AS rows_in,
+       (SELECT count(*) FROM daily_pnl) + (SELECT count(*) FROM book_positions) AS rows_out,
+       0 AS rejects, 0 AS duplicates
+"""
+)
+
+# Row counts per layer of one full run into empty tables.
+LAYER_METRICS_SQL = gold_chain(
+    """
+SELECT 'bronze' AS task,
+       (SELECT count(*) FROM landed_price_bars) + (SELECT count(*) FROM trade_feed) AS rows_in,
+       (SELECT count(*) FROM bronze_prices) + (SELECT count(*) FROM bronze_trades) AS rows_out,
+       0 AS rejects,
+       greatest((SELECT count(*) FROM landed_price_bars) + (SELECT count(*) FROM trade_feed)
+                - (SELECT count(*) FROM bronze_prices) - (SELECT count(*) FROM bronze_trades), 0) AS duplicates
+UNION ALL
+SELECT 'silver',
+       (SELECT count(*) FROM bronze_prices) + (SELECT count(*) FROM bronze_trades),
+       (SELECT count(*) FROM silver_prices) + (SELECT count(*) FROM clean_trades),
+       (SELECT count(*) FROM flagged_trades WHERE rejection_reason <> ''),
+       (SELECT count(*) FROM flagged_trades WHERE rejection_reason = '') - (SELECT count(*) FROM clean_trades)
+UNION ALL
+SELECT 'gold',
+       (SELECT count(*) FROM clean_trades),
+       (SELECT count(*) FROM daily_pnl) + (SELECT count(*) FROM book_positions),
+       0, 0
+"""
+)
