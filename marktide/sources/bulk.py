@@ -7,14 +7,12 @@ interest are dropped; the date is ``yyyyMMdd``; a bad field becomes NULL.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.functions.casts import parse_compact_date, parse_double, parse_long
 from marktide.functions.sqltext import sql_compact_date, sql_double, sql_long
-from marktide.sources.text import data_lines, field
+from marktide.sources.text import data_lines, field, relative_path
 
 BULK_BAR_COLUMNS = ("source_file", "line_no", "ticker", "date", "open", "high", "low", "close", "volume")
 
@@ -51,13 +49,8 @@ def read_bulk_folder(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.txt")
         .load(root)
-        .select(
-            F.col("path"),
-            F.decode(F.col("content"), "UTF-8").alias("body"),
-        )
+        .select(relative_path("path", root).alias("path"), F.decode(F.col("content"), "UTF-8").alias("body"))
     )
-    bare = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
-    files = files.withColumn("path", F.regexp_replace("path", "^.*?/" + re.escape(bare.strip("/")) + "/", ""))
     return read_bulk_bars(files)
 
 

@@ -9,14 +9,12 @@ NULL and the row stays.
 
 from __future__ import annotations
 
-import re
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.functions.casts import parse_bar_date, parse_double, parse_long
 from marktide.functions.sqltext import chain, sql_double, sql_iso_date, sql_long
-from marktide.sources.text import data_lines, field, file_name
+from marktide.sources.text import data_lines, field, file_name, relative_path
 
 # File name of a price download: ticker, window start, window end.
 PRICE_FILE_NAME = r"^(.*)_([0-9]{8})_([0-9]{8})\.csv\z"
@@ -89,13 +87,6 @@ def landed_price_bars(files: DataFrame, path: str = "path", body: str = "body")
     return bars.select("source_file", "line_no", "ticker", *BAR_COLUMNS)
 
 
-def _relative(path: Column, root: str) -> Column:
-    """Path relative to ``root``, whatever scheme prefix the file source added."""
-    bare = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
-    bare = bare.strip("/")
-    return F.regexp_replace(path, "^.*?/" + re.escape(bare) + "/", "")
-
-
 def read_price_folder(spark: SparkSession, root: str, at: Column | None = None) -> DataFrame:
     """Scan a landing folder of price files recursively, in one pass.
 
@@ -111,7 +102,7 @@ def read_price_folder(spark: SparkSession, root: str, at: Column | None = None)
         .option("recursiveFileLookup", "true")
         .load(root)
         .select(
-            _relative(F.col("path"), root).alias("path"),
+            relative_path("path", root).alias("path"),
             F.decode(F.col("content"), "UTF-8").alias("body"),
         )
     )

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,3 +37,10 @@ def data_lines(files: DataFrame, body: str = "body", keep: tuple[str, ...] = ("p
 def field(line: str, index: int) -> Column:
     """The index-th comma-separated field of a line (0-based), NULL when missing."""
     return F.get(F.split(F.col(line), ","), index)
+
+
+def relative_path(path: Column | str, root: str) -> Column:
+    """``path`` relative to the folder ``root``, whatever scheme prefix the file source added."""
+    path = F.col(path) if isinstance(path, str) else path
+    bare = root.split(":", 1)[1] if re.match(r"^[a-zA-Z][a-zA-Z0-9+.-]*:", root) else root
+    return F.regexp_replace(path, "^.*?/" + re.escape(bare.strip("/")) + "/", "")
