@@ -453,6 +453,11 @@ def landing_file_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.landing_file_inventory(layers.input("landed_files"), layers.bars)
 
 
+def stale_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Symbols whose last bar trails the latest bar date by more than five weekdays."""
+    return bars.stale_price_symbols(Layers(spark, data_dir).silver_prices)
+
+
 def calendar_closes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's close carried forward to every calendar day."""
     return bars.calendar_closes(Layers(spark, data_dir).silver_prices)
