@@ -124,22 +124,38 @@ class Lakehouse:
         self._loaded = True
 
     def _list_commits(self) -> list[tuple[str, str, int, str]]:
+        """Commit entries found by listing layer, table and commit folders only.
+
+        Snapshot folders are never listed, so the cost does not grow with the
+        number of data files.
+        """
         import json
 
         import pyarrow.fs as pafs
 
         fs, base = self._fs
-        try:
-            infos = fs.get_file_info(pafs.FileSelector(base, recursive=True, allow_not_found=True))
-        except OSError:
-            return []
+
+        def dirs(path: str) -> list[str]:
+            try:
+                infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
+            except OSError:
+                return []
+            return [i.path for i in infos if i.type == pafs.FileType.Directory]
+
         rows = []
-        for info in infos:
-            parts = info.path[len(base):].strip("/").split("/")
-            if len(parts) == 4 and parts[2] == "_commits" and parts[3].endswith(".json"):
-                with fs.open_input_stream(info.path) as handle:
+        for layer_dir in dirs(base):
+            for table_dir in dirs(layer_dir):
+                log = f"{table_dir}/_commits"
+                infos = fs.get_file_info(pafs.FileSelector(log, allow_not_found=True))
+                entries = [i for i in infos if i.type == pafs.FileType.File and i.base_name.endswith(".json")
+                           and not i.base_name.startswith(".")]
+                if not entries:
+                    continue
+                newest = max(entries, key=lambda i: i.base_name)
+                with fs.open_input_stream(newest.path) as handle:
                     entry = json.loads(handle.read().decode("utf-8"))
-                rows.append((parts[0], parts[1], int(entry["version"]), entry["snapshot"]))
+                layer, table = layer_dir.rstrip("/").rsplit("/", 1)[-1], table_dir.rstrip("/").rsplit("/", 1)[-1]
+                rows.append((layer, table, int(entry["version"]), entry["snapshot"]))
         return rows
 
     def _scan_commits(self) -> list[tuple[str, str, int, str]]:

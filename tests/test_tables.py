@@ -29,3 +29,29 @@ def test_compaction_keeps_rows(spark):
     assert counts["rows_before"] == counts["rows_after"] == 1000
     assert 1 <= counts["files_after"] <= counts["files_before"] == 12
     assert sorted(r[0] for r in lake.read("gold.things").collect()) == before
+
+
+def test_spark_written_commit_log(spark):
+    """Storage pyarrow cannot open falls back to a commit log written by Spark."""
+    root = fresh_folder(spark, "tables-test")
+    lake = Lakehouse(spark, root, new=True)
+    lake._fs = None
+    lake.replace(spark.range(3), "bronze.things")
+    lake.replace(spark.range(5), "bronze.things")
+    reopened = Lakehouse(spark, root)
+    reopened._fs = None
+    reopened.refresh()
+    assert reopened.snapshot("bronze.things").version == 2
+    assert reopened.read("bronze.things").count() == 5
+
+
+def test_listing_finds_newest_commit_of_each_table(spark):
+    root = fresh_folder(spark, "tables-test")
+    lake = Lakehouse(spark, root, new=True)
+    for n in (1, 2, 3):
+        lake.replace(spark.range(n), "gold.a")
+    lake.replace(spark.range(7), "silver.b")
+    reopened = Lakehouse(spark, root)
+    assert reopened.snapshot("gold.a").version == 3 and reopened.read("gold.a").count() == 3
+    assert reopened.snapshot("silver.b").version == 1 and reopened.read("silver.b").count() == 7
+    assert reopened.snapshot("silver.c") is None
