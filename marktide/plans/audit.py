@@ -76,7 +76,7 @@ def audit_run_summary(audit: DataFrame) -> DataFrame:
     )
 
 
-# --- reference statements (DuckDB, over the run_metrics table) ---------------
+# --- DuckDB statements (over the run_metrics table) ---------------
 
 # The latest run's audit rows by task.
 RUN_REPORT_SQL = """

@@ -130,7 +130,7 @@ def bronze_metrics(prices: LoadCounts, trades: LoadCounts) -> dict[str, int]:
     return {"rows_in": rows_in, "rows_out": rows_out, "rejects": 0, "duplicates": max(rows_in - rows_out, 0)}
 
 
-# --- reference statements (DuckDB) -----------------------------------------
+# --- DuckDB statements -----------------------------------------
 
 # Bronze price rows from the landed_price_bars relation: newest download wins.
 BRONZE_PRICES_STAGE = (

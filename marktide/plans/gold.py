@@ -79,7 +79,7 @@ def build_gold(lake: Lakehouse, at: datetime | None = None) -> dict[str, int]:
     return {"rows_in": n["clean"], "rows_out": n["pnl"] + n["positions"], "rejects": 0, "duplicates": 0}
 
 
-# --- reference statements (DuckDB) -----------------------------------------
+# --- DuckDB statements -----------------------------------------
 
 # P&L rows by DuckDB's own as-of join, an independent algorithm.
 DAILY_PNL_STAGE = (
@@ -109,7 +109,7 @@ GROUP BY book, symbol
 
 
 def gold_chain(final: str) -> str:
-    """Reference statement over the whole chain up to gold, then ``final``."""
+    """DuckDB statement over the whole chain up to gold, then ``final``."""
     from marktide.plans.silver import silver_chain
 
     return silver_chain(final, (DAILY_PNL_STAGE, BOOK_POSITIONS_STAGE))

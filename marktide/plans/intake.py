@@ -45,7 +45,7 @@ def ingest_coverage(tickers: DataFrame, files: DataFrame) -> DataFrame:
     return joined.select("ticker", "entry_no", *counts).withColumn("landed", F.col("files_ok") > 0)
 
 
-# --- reference statements (DuckDB, over the raw input tables) ---------------
+# --- DuckDB statements (over the raw input tables) ---------------
 
 # Clean requested tickers with their first position.
 NORMALIZE_WATCHLIST_SQL = """

@@ -336,7 +336,7 @@ def book_exposure(valued: DataFrame) -> DataFrame:
     )
 
 
-# --- reference statements (DuckDB, over the raw input tables) ---------------
+# --- DuckDB statements (over the raw input tables) ---------------
 
 
 # Bars and date span per bronze ticker.

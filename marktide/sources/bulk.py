@@ -146,7 +146,7 @@ def read_bar_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> Da
     return parse_bulk_lines(kept)
 
 
-# --- reference statement (DuckDB, over the bulk_files table) ---------------
+# --- DuckDB statement (over the bulk_files table) ---------------
 
 
 BULK_BARS_STAGE = (

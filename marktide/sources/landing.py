@@ -110,7 +110,7 @@ def read_price_folder(spark: SparkSession, root: str, at: Column | None = None)
     return bars.withColumn("ingested_at", at if at is not None else F.current_timestamp())
 
 
-# --- reference statements (DuckDB, over the landed_files table) -------------
+# --- DuckDB statements (over the landed_files table) -------------
 
 
 
