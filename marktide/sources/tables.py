@@ -21,13 +21,15 @@ rename; for storage pyarrow cannot open, they are written by Spark instead.
 
 from __future__ import annotations
 
+import json
 import math
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from functools import reduce
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
@@ -69,8 +71,40 @@ def _fs_path(uri: str) -> str:
 
 @dataclass(frozen=True)
 class Snapshot:
+    """A committed table version.
+
+    A plain snapshot is one folder (``path``). A partitioned snapshot maps each
+    partition folder name (``column=value``) to the version folder holding it,
+    so a commit can replace some partitions and keep the others in place.
+    """
+
     version: int
     path: str
+    parts: dict[str, str] | None = None
+    partition_by: str | None = None
+    schema_json: str | None = None
+
+
+# Characters Spark escapes in partition folder names.
+_ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
+
+
+def partition_dir(column: str, value) -> str:
+    """The folder name Spark gives the partition holding ``value``."""
+    if value is None:
+        return f"{column}=__HIVE_DEFAULT_PARTITION__"
+    text = value.isoformat() if hasattr(value, "isoformat") else str(value)
+    escaped = "".join(f"%{ord(ch):02X}" if ch in _ESCAPED or ord(ch) < 32 else ch for ch in text)
+    return f"{column}={escaped}"
+
+
+def in_partitions(column: str, values: list) -> Column:
+    """Predicate selecting the partitions of ``values`` (NULL included when listed)."""
+    present = [v for v in values if v is not None]
+    cond = F.col(column).isin(present) if present else F.lit(False)
+    if any(v is None for v in values):
+        cond = cond | F.col(column).isNull()
+    return cond
 
 
 def with_column_comments(df: DataFrame, comments: dict[str, str] | None) -> DataFrame:
@@ -91,6 +125,10 @@ def with_column_comments(df: DataFrame, comments: dict[str, str] | None) -> Data
 class Lakehouse:
     """The bronze, silver, gold and audit tables of one deployment under ``root``."""
 
+    #: A partitioned table spread over more version folders than this is
+    #: rewritten into one, so reads stay a handful of scans.
+    max_folders = 16
+
     def __init__(self, spark: SparkSession, root: str, register: bool = True, new: bool = False):
         """Open the tables under ``root``; ``new=True`` says the folder was just created empty."""
         self.spark = spark
@@ -116,21 +154,25 @@ class Lakehouse:
         """Read the commit logs of all data tables."""
         self._snapshots = {}
         rows = self._list_commits() if self._fs else self._scan_commits()
-        for layer, table, version, folder in rows:
+        for layer, table, entry in rows:
             name = f"{layer}.{table}"
             current = self._snapshots.get(name)
-            if current is None or version > current.version:
-                self._snapshots[name] = Snapshot(version, f"{self.location(name)}/{folder}")
+            if current is None or int(entry["version"]) > current.version:
+                self._snapshots[name] = Snapshot(
+                    int(entry["version"]),
+                    f"{self.location(name)}/{entry['snapshot']}",
+                    entry.get("parts"),
+                    entry.get("partition_by"),
+                    entry.get("schema"),
+                )
         self._loaded = True
 
-    def _list_commits(self) -> list[tuple[str, str, int, str]]:
+    def _list_commits(self) -> list[tuple[str, str, dict]]:
         """Commit entries found by listing layer, table and commit folders only.
 
         Snapshot folders are never listed, so the cost does not grow with the
         number of data files.
         """
-        import json
-
         import pyarrow.fs as pafs
 
         fs, base = self._fs
@@ -155,15 +197,15 @@ class Lakehouse:
                 with fs.open_input_stream(newest.path) as handle:
                     entry = json.loads(handle.read().decode("utf-8"))
                 layer, table = layer_dir.rstrip("/").rsplit("/", 1)[-1], table_dir.rstrip("/").rsplit("/", 1)[-1]
-                rows.append((layer, table, int(entry["version"]), entry["snapshot"]))
+                rows.append((layer, table, entry))
         return rows
 
-    def _scan_commits(self) -> list[tuple[str, str, int, str]]:
+    def _scan_commits(self) -> list[tuple[str, str, dict]]:
         try:
             logs = self.spark.read.schema(_LOG_SCHEMA).parquet(f"{self.root}/*/*/_commits")
             pattern = r"([^/]+)/([^/]+)/_commits/[^/]+$"
             return [
-                (r["layer"], r["table"], r["version"], r["snapshot"])
+                (r["layer"], r["table"], {"version": r["version"], "snapshot": r["snapshot"]})
                 for r in logs.select(
                     F.regexp_extract(F.col("_metadata.file_path"), pattern, 1).alias("layer"),
                     F.regexp_extract(F.col("_metadata.file_path"), pattern, 2).alias("table"),
@@ -188,7 +230,26 @@ class Lakehouse:
         snap = self.snapshot(name)
         if snap is None:
             raise LookupError(f"table {name} has not been written under {self.root}")
-        return self.spark.read.parquet(snap.path)
+        if snap.parts is None:
+            return self.spark.read.parquet(snap.path)
+        schema = StructType.fromJson(json.loads(snap.schema_json))
+        by_folder: dict[str, list[str]] = {}
+        for part, folder in snap.parts.items():
+            by_folder.setdefault(folder, []).append(part)
+        frames = [
+            self.spark.read.option("basePath", f"{self.location(name)}/{folder}")
+            .schema(schema)
+            .parquet(*[f"{self.location(name)}/{folder}/{part}" for part in sorted(parts)])
+            .select(*schema.fieldNames())
+            for folder, parts in sorted(by_folder.items())
+        ]
+        if not frames:
+            return self.spark.createDataFrame([], schema)
+        return reduce(lambda a, b: a.unionByName(b), frames)
+
+    def partitioned_by(self, name: str) -> str | None:
+        snap = self.snapshot(name)
+        return snap.partition_by if snap is not None and snap.parts is not None else None
 
     def history(self, name: str) -> DataFrame:
         """The commit log of a data table."""
@@ -222,12 +283,12 @@ class Lakehouse:
             self._register(name, path, comment, out.schema)
         return snap
 
-    def _log_commit(self, name: str, version: int, folder: str, operation: str, comment: str | None) -> None:
+    def _log_commit(
+        self, name: str, version: int, folder: str, operation: str, comment: str | None, extra: dict | None = None
+    ) -> None:
         """Record a committed snapshot: one small entry, published by a rename."""
         committed_at = datetime.now(timezone.utc)
         if self._fs:
-            import json
-
             fs, base = self._fs
             layer, table = name.split(".")
             log = f"{base}/{layer}/{table}/_commits"
@@ -238,6 +299,7 @@ class Lakehouse:
                 "committed_at": committed_at.isoformat(),
                 "operation": operation,
                 "comment": comment,
+                **(extra or {}),
             }
             staged = f"{log}/.{version:08d}.json.{uuid.uuid4().hex[:8]}"
             with fs.open_output_stream(staged) as out:
@@ -257,6 +319,68 @@ class Lakehouse:
         """Replace data and schema, then reapply comments."""
         return self.commit(df, name, comment, column_comments, operation="replace")
 
+    def commit_partitions(
+        self,
+        df: DataFrame,
+        name: str,
+        column: str,
+        replaced: list | None = None,
+        comment: str | None = None,
+        column_comments: dict[str, str] | None = None,
+        operation: str = "refresh",
+    ) -> Snapshot:
+        """Write ``df`` partitioned by ``column`` as the table's next snapshot.
+
+        With ``replaced`` (a list of partition values), ``df`` holds the new
+        content of exactly those partitions: they are written to a new
+        version folder and every other partition stays where it is, so a
+        commit costs the partitions it touches, not the table. Without it,
+        ``df`` is the whole table. Readers switch over only when the commit
+        entry is published. When the store cannot record partition maps, or
+        the current snapshot is not partitioned by ``column``, the whole table
+        is written instead.
+        """
+        current = self.snapshot(name)
+        out = with_column_comments(df, column_comments).select(*df.columns)
+        partial = replaced is not None and current is not None and current.parts is not None
+        partial = partial and current.partition_by == column
+        if not self._fs:
+            table = out
+            if partial:
+                table = self.read(name).where(~in_partitions(column, replaced)).unionByName(out)
+            return self.commit(table, name, comment, None, operation)
+        if replaced is not None and not partial:
+            raise ValueError(f"{name} is not partitioned by {column}; write the whole table first")
+        version = (current.version if current else 0) + 1
+        folder = f"v{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location(name)}/{folder}"
+        # Cluster rows by partition before writing so each partition gets few
+        # files; adaptive execution splits a hot partition and merges small ones.
+        out.hint("rebalance", column).write.mode("errorifexists").partitionBy(column).parquet(path)
+        fs, _ = self._fs
+        import pyarrow.fs as pafs
+
+        written = [
+            info.base_name
+            for info in fs.get_file_info(pafs.FileSelector(_fs_path(path), allow_not_found=True))
+            if info.type == pafs.FileType.Directory and info.base_name.startswith(f"{column}=")
+        ]
+        parts = {} if not partial else {
+            d: f for d, f in current.parts.items() if d not in {partition_dir(column, v) for v in replaced}
+        }
+        parts.update({d: folder for d in written})
+        extra = {"parts": parts, "partition_by": column, "schema": out.schema.json()}
+        self._log_commit(name, version, folder, operation, comment, extra)
+        snap = Snapshot(version, path, parts, column, out.schema.json())
+        self._snapshots[name] = snap
+        if self.register:
+            # A partitioned table spans several folders; it is read through
+            # the store, and a catalog entry for an older snapshot is dropped.
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        if partial and len(set(parts.values())) > self.max_folders:
+            return self.commit_partitions(self.read(name), name, column, None, comment, column_comments, "rebase")
+        return snap
+
     def _register(self, name: str, path: str, comment: str | None, schema: StructType | None = None) -> None:
         layer = name.split(".")[0]
         if layer not in self._databases:
