@@ -83,6 +83,7 @@ class Snapshot:
     parts: dict[str, str] | None = None
     partition_by: str | None = None
     schema_json: str | None = None
+    written: dict[str, int] | None = None
 
 
 # Characters Spark escapes in partition folder names.
@@ -164,6 +165,7 @@ class Lakehouse:
                     entry.get("parts"),
                     entry.get("partition_by"),
                     entry.get("schema"),
+                    entry.get("written"),
                 )
         self._loaded = True
 
@@ -236,13 +238,14 @@ class Lakehouse:
         by_folder: dict[str, list[str]] = {}
         for part, folder in snap.parts.items():
             by_folder.setdefault(folder, []).append(part)
-        frames = [
-            self.spark.read.option("basePath", f"{self.location(name)}/{folder}")
-            .schema(schema)
-            .parquet(*[f"{self.location(name)}/{folder}/{part}" for part in sorted(parts)])
-            .select(*schema.fieldNames())
-            for folder, parts in sorted(by_folder.items())
-        ]
+        written = snap.written or {}
+        frames = []
+        for folder, parts in sorted(by_folder.items()):
+            base = f"{self.location(name)}/{folder}"
+            # A folder whose partitions are all current is read from its root.
+            paths = [base] if written.get(folder) == len(parts) else [f"{base}/{part}" for part in sorted(parts)]
+            reader = self.spark.read.option("basePath", base).schema(schema)
+            frames.append(reader.parquet(*paths).select(*schema.fieldNames()))
         if not frames:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
@@ -369,9 +372,11 @@ class Lakehouse:
             d: f for d, f in current.parts.items() if d not in {partition_dir(column, v) for v in replaced}
         }
         parts.update({d: folder for d in written})
-        extra = {"parts": parts, "partition_by": column, "schema": out.schema.json()}
+        counts = {f: n for f, n in ((current.written or {}) if partial else {}).items() if f in parts.values()}
+        counts[folder] = len(written)
+        extra = {"parts": parts, "partition_by": column, "schema": out.schema.json(), "written": counts}
         self._log_commit(name, version, folder, operation, comment, extra)
-        snap = Snapshot(version, path, parts, column, out.schema.json())
+        snap = Snapshot(version, path, parts, column, out.schema.json(), counts)
         self._snapshots[name] = snap
         if self.register:
             # A partitioned table spans several folders; it is read through

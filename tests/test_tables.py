@@ -55,3 +55,22 @@ def test_listing_finds_newest_commit_of_each_table(spark):
     assert reopened.snapshot("gold.a").version == 3 and reopened.read("gold.a").count() == 3
     assert reopened.snapshot("silver.b").version == 1 and reopened.read("silver.b").count() == 7
     assert reopened.snapshot("silver.c") is None
+
+
+def test_partition_commits_replace_only_named_partitions(spark):
+    from datetime import date
+
+    lake = Lakehouse(spark, fresh_folder(spark, "tables-test"), new=True)
+    rows = [(i, date(2024, 1, 1 + i % 3) if i % 4 else None) for i in range(12)]
+    df = spark.createDataFrame(rows, "id int, trade_date date")
+    lake.commit_partitions(df, "silver.parts", "trade_date")
+    assert sorted(map(tuple, lake.read("silver.parts").collect()), key=str) == sorted(rows, key=str)
+    # Rewrite two partitions (one of them the NULL partition) with new rows.
+    new = spark.createDataFrame([(100, date(2024, 1, 2)), (101, None)], "id int, trade_date date")
+    lake.commit_partitions(new, "silver.parts", "trade_date", [date(2024, 1, 2), None])
+    got = sorted(map(tuple, lake.read("silver.parts").collect()), key=str)
+    keep = [r for r in rows if r[1] not in (date(2024, 1, 2), None)]
+    assert got == sorted(keep + [(100, date(2024, 1, 2)), (101, None)], key=str)
+    assert lake.read("silver.parts").columns == ["id", "trade_date"]
+    reopened = Lakehouse(spark, lake.root)
+    assert sorted(map(tuple, reopened.read("silver.parts").collect()), key=str) == got
