@@ -34,17 +34,8 @@ from marktide.plans.layout import (
     SILVER_PRICES,
     SILVER_QUARANTINE,
 )
-from marktide.plans.silver import (
-    build_silver,
-    cast_trade_fields,
-    clean_trades,
-    flag_known_symbols,
-    flag_trades,
-    known_symbols,
-    quarantine,
-    require_known,
-)
-from marktide.plans.silver import silver_prices as silver_prices_of
+from marktide.plans import silver as silver_layer
+from marktide.plans.silver import build_silver
 from marktide.session import fresh_folder, pin_session
 from marktide.sources.bulk import read_bulk_bars as bulk_bars_of
 from marktide.sources.inputs import read_input
@@ -116,23 +107,23 @@ class Layers:
 
     @cached_property
     def known(self) -> DataFrame:
-        return known_symbols(self.bronze_prices)
+        return silver_layer.known_symbols(self.bronze_prices)
 
     @cached_property
     def flagged(self) -> DataFrame:
-        return flag_trades(self.bronze_trades, self.known)
+        return silver_layer.flag_trades(self.bronze_trades, self.known)
 
     @cached_property
     def silver_prices(self) -> DataFrame:
-        return silver_prices_of(self.bronze_prices)
+        return silver_layer.silver_prices(self.bronze_prices)
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return quarantine(self.flagged, self.at)
+        return silver_layer.quarantine(self.flagged, self.at)
 
     @cached_property
     def clean(self) -> DataFrame:
-        return self._stored(clean_trades(self.flagged), "clean")
+        return self._stored(silver_layer.clean_trades(self.flagged), "clean")
 
     @cached_property
     def pnl(self) -> DataFrame:
@@ -223,23 +214,23 @@ def upsert_prices_plain_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- silver -------------------------------------------------------------------
 
 
-def cast_trade_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def cast_trade_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze trades with typed qty, price and time beside the raw strings."""
     trades = Layers(spark, data_dir).bronze_trades.drop("ingested_at")
-    return cast_trade_fields(trades)
+    return silver_layer.cast_trade_fields(trades)
 
 
-def known_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def known_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct usable bronze tickers; fails when there are none."""
     known = Layers(spark, data_dir).known
-    require_known(known)
+    silver_layer.require_known(known)
     return known
 
 
-def flag_known_symbols_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def flag_known_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every bronze trade with whether its symbol is a known ticker."""
     layers = Layers(spark, data_dir)
-    return flag_known_symbols(layers.bronze_trades, layers.known).select("trade_id", "version", "symbol", "known")
+    return silver_layer.flag_known_symbols(layers.bronze_trades, layers.known).select("trade_id", "version", "symbol", "known")
 
 
 def trade_rejection_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +249,7 @@ def trade_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     return _silver_table(spark, data_dir, SILVER_QUARANTINE)
 
 
-def clean_trades_job(spark: SparkSession, data_dir: str) -> DataFrame:
+def clean_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build silver and return silver.trades_clean."""
     return _silver_table(spark, data_dir, SILVER_CLEAN)
 
@@ -321,7 +312,7 @@ def correction_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bronze trades received more than a day after execution."""
-    return reports.late_arrivals(cast_trade_fields(Layers(spark, data_dir).bronze_trades))
+    return reports.late_arrivals(silver_layer.cast_trade_fields(Layers(spark, data_dir).bronze_trades))
 
 
 def quarantine_sample(spark: SparkSession, data_dir: str) -> DataFrame:
