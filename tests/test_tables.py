@@ -74,3 +74,19 @@ def test_partition_commits_replace_only_named_partitions(spark):
     assert lake.read("silver.parts").columns == ["id", "trade_date"]
     reopened = Lakehouse(spark, lake.root)
     assert sorted(map(tuple, reopened.read("silver.parts").collect()), key=str) == got
+
+
+def test_compacting_a_partitioned_table_keeps_rows(spark):
+    from datetime import date
+
+    lake = Lakehouse(spark, fresh_folder(spark, "tables-test"), new=True)
+    rows = [(i, date(2024, 2, 1 + i % 5)) for i in range(40)]
+    lake.commit_partitions(spark.createDataFrame(rows, "id int, trade_date date"), "gold.parts", "trade_date")
+    lake.commit_partitions(
+        spark.createDataFrame([(99, date(2024, 2, 2))], "id int, trade_date date"), "gold.parts", "trade_date",
+        [date(2024, 2, 2)],
+    )
+    expected = sorted([r for r in rows if r[1] != date(2024, 2, 2)] + [(99, date(2024, 2, 2))])
+    counts = lake.compact("gold.parts", target_file_bytes=1 << 20)
+    assert counts["rows_before"] == counts["rows_after"] == len(expected)
+    assert sorted(map(tuple, lake.read("gold.parts").collect())) == expected
