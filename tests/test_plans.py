@@ -31,3 +31,13 @@ def test_feed_scan_reads_only_needed_columns(spark):
     df = jobs.approx_distinct_trade_ids(spark, data_dir("sf0.001"))
     plan = _plan(df)
     assert "ReadSchema: struct<trade_id:string,book:string,received_at:timestamp>" in plan
+
+
+def test_inputs_are_spread_only_when_the_scan_has_few_splits(spark):
+    from marktide.sources.inputs import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    wide = spark.range(0, 1000, numPartitions=cores * 2)
+    assert spread(wide) is wide
+    narrow = spark.range(0, 1000, numPartitions=1)
+    assert spread(narrow).rdd.getNumPartitions() == cores
