@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktide.llm import line_dedup, pieces, toxicity
+from marktide.llm import decontamination, line_dedup, near_duplicates, pieces, toxicity
 
 #: Labelled rows the toxicity index is fitted on, at most.
 TOXICITY_EXAMPLES = 12_000
@@ -70,3 +70,23 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     encoded = pieces.encode(_read(spark, data_dir, "documents").select("doc_id", "text"), vocabulary)
     tokens = encoded.select("doc_id", "encoded.*", F.size("encoded.ids").alias("n_tokens"))
     return pieces.decode(tokens, vocabulary, into="decoded")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of near duplicates by two-word shingles, and whether it stands for the group."""
+    found = near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), size=2)
+    return found.withColumnRenamed("component", "component_id").withColumn("kept", F.col("doc_id") == F.col("component_id"))
+
+
+def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words of each document repeat benchmark passages, and of which items."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    found = decontamination.find_overlaps(documents, _read(spark, data_dir, "benchmark"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
