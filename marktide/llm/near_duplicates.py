@@ -5,13 +5,12 @@ candidates; folding them into a parity bitmap (an odd sketch) lets two sets be
 compared by the population count of an XOR, which is precise for high
 similarities. Candidates that pass are confirmed on their full shingle sets.
 
-Only the groups matter, so links are sought until a group hangs together
-rather than for all pairs. In every round each band bucket that still holds
-several groups elects a pivot: its most central document that has not served
-there. Every member of the bucket outside the pivot's group is compared with
-the pivot. A bucket is finished once all members that have not been pivots
-belong to one group, so no link between two members is ever lost, and a group
-of thousands of near copies takes a few rounds instead of millions of pairs.
+Only the groups matter, so links are not sought between all pairs. First every
+band bucket elects its most central document as pivot and compares all others
+with it, which joins a group of thousands of near copies at the cost of one
+comparison each. In the buckets that still hold several groups, every document
+outside the largest group is then compared with those of the other groups. Any
+two documents of a bucket are thus compared or already joined.
 """
 
 from __future__ import annotations
@@ -20,21 +19,23 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from marktide.llm.words import NON_SPACE, hash_words, mix, slices
 
 #: Bands of so many MinHash values each. Two sets of similarity 0.8 share no
-#: band with probability (1 - 0.8 ** 5) ** 40 = 1.2e-7.
-BANDS, BAND_VALUES = 40, 5
-#: Bits of an odd sketch. At similarity 0.8 about 80 of the 200 samples differ
-#: and set 73 bits of the XOR on average, with a deviation of 7.
-SKETCH_BITS = 1024
+#: band with probability (1 - 0.8 ** 7) ** 70 = 7e-8.
+BANDS, BAND_VALUES = 70, 7
+#: Bits of an odd sketch. At similarity 0.8 about 98 of the 490 samples differ
+#: and set 178 bits of the XOR on average, with a deviation of 16.
+SKETCH_BITS = 2048
+#: Pivots are elected anew as long as at least this share of comparisons links.
+WORTHWHILE = 0.05
 #: Members of a pivot's comparisons that one task group holds.
 GROUP_ROWS = 128
 
-_MULTIPLIERS = np.random.default_rng(20240105).integers(1, 2**63, BANDS * BAND_VALUES, np.uint64) * np.uint64(2) + np.uint64(1)
+_MULTIPLIERS = np.random.default_rng(20240105).integers(1, 2**31, BANDS * BAND_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 
 
 def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
@@ -62,12 +63,8 @@ def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
 def _signatures(sets: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     """MinHash values, a row per sample, of the sets that are not empty."""
     starts = bounds[:-1][np.diff(bounds) > 0]
-    return np.stack([np.minimum.reduceat(mix_once(sets * m), starts) for m in _MULTIPLIERS])
-
-
-def mix_once(x: np.ndarray) -> np.ndarray:
-    """Bring the well-mixed high bits of a product down, so that the minimum is a fair sample."""
-    return x ^ (x >> np.uint64(32))
+    short = (sets >> np.uint64(32)).astype(np.uint32)
+    return np.stack([np.minimum.reduceat(short * m, starts) for m in _MULTIPLIERS]).astype(np.uint64)
 
 
 def _odd_sketches(values: np.ndarray) -> np.ndarray:
@@ -89,8 +86,7 @@ def _describe(size: int, text: str):
                 # equal sets have equal sums of two independent hashes
                 sums = [np.concatenate([[np.uint64(0)], np.cumsum(mix(sets + np.uint64(k)))]) for k in (1, 2)]
                 prints = [(s[bounds[1:]] - s[bounds[:-1]]).view(np.int64) for s in sums]
-                bands: list[list[int] | None] = [None] * len(rows)
-                sketches: list[list[int] | None] = [None] * len(rows)
+                keys, odd = np.zeros((BANDS, 0), np.int64), np.zeros((0, SKETCH_BITS // 64), np.int64)
                 if len(full):
                     values = _signatures(sets, bounds)
                     keys = np.zeros((BANDS, len(full)), np.uint64)
@@ -98,10 +94,12 @@ def _describe(size: int, text: str):
                         keys = mix(keys * np.uint64(3) + values[row::BAND_VALUES])
                     keys = mix(keys + np.arange(BANDS, dtype=np.uint64)[:, None]).view(np.int64)
                     odd = _odd_sketches(values)
-                    for at, row in enumerate(full):
-                        bands[row], sketches[row] = keys[:, at].tolist(), odd[at].tolist()
+                place = np.concatenate([[0], np.cumsum(counts > 0)])
+                bands, sketches = (
+                    pa.ListArray.from_arrays((place * x.shape[1]).astype(np.int32), x.ravel()) for x in (keys.T, odd)
+                )
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column("id"), counts, *prints, pa.array(bands, pa.list_(pa.int64())), pa.array(sketches, pa.list_(pa.int64()))],
+                    [rows.column("id"), counts, *prints, bands, sketches],
                     ["id", "n_shingles", "print1", "print2", "bands", "sketch"],
                 )
 
@@ -109,7 +107,7 @@ def _describe(size: int, text: str):
 
 
 def _confirm(similarity: float, size: int):
-    """Arrow function over rows sorted by (pivot, part, role): compares each member with the pivot before it."""
+    """Arrow function over rows sorted by (a, part, b), null first: compares each member with the pivot before it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivot_set = np.zeros(0, np.uint64)
@@ -117,7 +115,7 @@ def _confirm(similarity: float, size: int):
             for rows in slices(batch, "text"):
                 sets, bounds = shingle_sets(rows.column("text"), size)
                 linked = np.zeros(len(rows), bool)
-                for row, member in enumerate(rows.column("member").to_pylist()):
+                for row, member in enumerate(rows.column("b").to_pylist()):
                     own = sets[bounds[row] : bounds[row + 1]]
                     if member is None:
                         pivot_set = own
@@ -126,7 +124,7 @@ def _confirm(similarity: float, size: int):
                     common = np.count_nonzero(pivot_set[np.minimum(at, len(pivot_set) - 1)] == own)
                     linked[row] = 100 * common >= round(100 * similarity) * (len(own) + len(pivot_set) - common)
                 kept = pa.array(linked)
-                yield pa.RecordBatch.from_arrays([rows.column(c).filter(kept) for c in ("pivot", "member")], ["a", "b"])
+                yield pa.RecordBatch.from_arrays([rows.column(c).filter(kept) for c in ("a", "b")], ["a", "b"])
 
     return run
 
@@ -160,12 +158,19 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def _xor_limit(similarity: float) -> float:
-    """Most XOR bits that a pair of at least this similarity sets, with six deviations to spare."""
+    """Most XOR bits of a pair of at least this similarity, with five and a half deviations to spare."""
     samples = BANDS * BAND_VALUES
-    differing = (1 - similarity) * samples
-    differing += 6 * np.sqrt(differing * similarity)
-    mean = SKETCH_BITS * (1 - (1 - 2 / SKETCH_BITS) ** (2 * differing)) / 2
-    return mean + 6 * np.sqrt(mean / 2)
+    flips = 2 * (1 - similarity) * samples
+    rest = (1 - 2 / SKETCH_BITS) ** flips
+    sampling = 2 * rest * np.sqrt(samples * similarity * (1 - similarity))
+    meeting = flips * np.sqrt(2 / SKETCH_BITS)
+    return float(SKETCH_BITS * (1 - rest) / 2 + 5.5 * np.hypot(sampling, meeting))
+
+
+def _alike(similarity: float) -> Column:
+    """Whether two sets (sizes ``n1`` and ``n2``, sketches ``s1`` and ``s2``) may be similar enough."""
+    sizes = F.least("n1", "n2") >= F.greatest("n1", "n2") * (similarity - 1e-9)
+    return sizes & (_bit_difference("s1", "s2") <= _xor_limit(similarity))
 
 
 def _bit_difference(a: str, b: str) -> Column:
@@ -194,73 +199,93 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
 
     buckets = distinct.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.join(shared, "band")
+    buckets = buckets.join(shared, "band").checkpoint()
     central = buckets.groupBy("id").agg(F.sum("n").alias("central"))
-    buckets = buckets.drop("n").join(central, "id").withColumn("served", F.lit(False)).checkpoint()
-    candidates = central.select("id")
-    sketches = distinct.join(candidates, "id", "left_semi").select("id", "sketch").checkpoint()
-    texts = rows.join(candidates, "id", "left_semi").dropDuplicates(["id"])
-
-    links = None
-    compared = None
-    groups = candidates.withColumn("component", F.col("id"))
+    sketches = distinct.select("id", "sketch", "n_shingles").join(central, "id").checkpoint()
+    nodes = sketches.select("id")
+    texts = rows.join(nodes, "id", "left_semi").dropDuplicates(["id"])
+    links = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
+    groups = nodes.withColumn("component", F.col("id"))
+
     while True:
-        state = buckets.join(groups, "id")
-        open_ = (
-            state.groupBy("band")
+        pivots = (
+            buckets.join(groups, "id")
+            .join(sketches.select("id", "central"), "id")
+            .groupBy("band")
             .agg(
-                F.min(F.when(~F.col("served"), F.col("component"))).alias("low"),
-                F.max(F.when(~F.col("served"), F.col("component"))).alias("high"),
-                F.max(F.when(~F.col("served"), F.struct("central", F.struct("id", "component")))).alias("best"),
+                F.min("component").alias("low"),
+                F.max("component").alias("high"),
+                F.max(F.struct("central", "id", "component")).alias("pivot"),
             )
             .where("low < high")
-            .select("band", F.col("best.col2.id").alias("pivot"), F.col("best.col2.component").alias("pivot_component"))
+            .select("band", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("group_a"))
         )
-        state = state.join(open_, "band").select(
-            "band", "id", "central", "component", "pivot", "pivot_component", (F.col("served") | (F.col("id") == F.col("pivot"))).alias("served")
+        pairs = (
+            buckets.join(pivots, "band").join(groups, "id").where("component != group_a").select("a", F.col("id").alias("b"))
         )
-        state = state.checkpoint()
-        if state.isEmpty():
+        pairs = pairs.distinct().checkpoint()
+        found = _links(_close(pairs, sketches, similarity), texts, similarity, size).checkpoint()
+        compared, linked = pairs.count(), found.count()
+        if linked:
+            links = links.unionByName(found)
+            groups = components(nodes, links)
+        if linked <= WORTHWHILE * compared:
             break
-        pairs = state.where("component != pivot_component").select("pivot", F.col("id").alias("member")).distinct()
-        if compared is not None:
-            pairs = pairs.join(compared, ["pivot", "member"], "left_anti")
-        pairs = pairs.checkpoint()
-        compared = pairs if compared is None else compared.unionByName(pairs)
-        found = _links(pairs, sketches, texts, similarity, size).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        groups = components(candidates, links)
-        buckets = state.select("id", "band", "central", "served")
-
-    links = same if links is None else links.unionByName(same)
-    labels = components(worded.select("id").distinct(), links).withColumnRenamed("component", "linked")
+
+    rest = _links(_across_groups(buckets, groups, sketches, similarity), texts, similarity, size)
+    labels = components(worded.select("id").distinct(), links.unionByName(rest).unionByName(same))
+    labels = labels.withColumnRenamed("component", "linked")
     return described.select("id", "n_shingles").join(labels, "id", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("linked", "id").alias("component")
     )
 
 
-def _links(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
-    """The pairs (a, b) whose sketches are close and whose full sets are similar enough."""
-    close = (
-        pairs.join(sketches.select(F.col("id").alias("pivot"), F.col("sketch").alias("s1")), "pivot")
-        .join(sketches.select(F.col("id").alias("member"), F.col("sketch").alias("s2")), "member")
-        .where(_bit_difference("s1", "s2") <= _xor_limit(similarity))
-        .select("pivot", "member")
+def _across_groups(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """Pairs (a, b) of a bucket in different groups whose sketches are close; one of them is outside the largest group."""
+    state = buckets.join(groups, "id").select("band", "id", "component")
+    sizes = state.groupBy("band", "component").agg(F.count("*").alias("size"))
+    largest = (
+        sizes.groupBy("band")
+        .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("held"))
+        .where("held > 1")
+        .select("band", F.col("top.component").alias("largest"))
+    )
+    state = state.join(largest, "band").join(sketches.select("id", "sketch", "n_shingles"), "id").checkpoint()
+    minor = state.where("component != largest").selectExpr("band", "id a", "component group_a", "sketch s1", "n_shingles n1")
+    other = state.selectExpr("band", "id b", "component", "largest", "sketch s2", "n_shingles n2")
+    # two documents outside the largest group meet once
+    once = (F.col("component") == F.col("largest")) | (F.col("a") < F.col("b"))
+    apart = F.col("group_a") != F.col("component")
+    pairs = minor.join(other, (minor["band"] == other["band"]) & apart & once & _alike(similarity))
+    return pairs.select("a", "b").distinct()
+
+
+def _close(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose sketches are close."""
+    return (
+        pairs.join(sketches.selectExpr("id a", "sketch s1", "n_shingles n1"), "a")
+        .join(sketches.selectExpr("id b", "sketch s2", "n_shingles n2"), "b")
+        .where(_alike(similarity))
+        .select("a", "b")
     )
-    # a pivot of many members is dealt out in parts, each with a copy of the pivot's text
-    place = F.row_number().over(Window.partitionBy("pivot", F.pmod(F.xxhash64("member"), F.lit(64))).orderBy("member"))
-    parts = close.withColumn("part", F.pmod(F.xxhash64("member"), F.lit(64)) + 64 * F.floor(place / GROUP_ROWS)).checkpoint()
-    members = parts.join(texts.select(F.col("id").alias("member"), "text"), "member").select("pivot", "part", "member", "text")
+
+
+def _links(pairs: DataFrame, texts: DataFrame, similarity: float, size: int) -> DataFrame:
+    """The pairs (a, b) whose full shingle sets are similar enough."""
+    # an ``a`` of many pairs is dealt out in parts, each with a copy of its text
+    count = pairs.groupBy("a").agg(F.ceil(F.count("*") / GROUP_ROWS).alias("parts"))
+    parts = pairs.join(count, "a").select("a", "b", F.pmod(F.xxhash64("b"), "parts").alias("part")).checkpoint()
+    members = parts.join(texts.select(F.col("id").alias("b"), "text"), "b").select("a", "part", "b", "text")
+    kind = members.schema["b"].dataType.simpleString()
     pivots = (
-        parts.select("pivot", "part")
+        parts.select("a", "part")
         .distinct()
-        .join(texts.select(F.col("id").alias("pivot"), "text"), "pivot")
-        .select("pivot", "part", F.lit(None).cast(members.schema["member"].dataType).alias("member"), "text")
+        .join(texts.select(F.col("id").alias("a"), "text"), "a")
+        .select("a", "part", F.lit(None).cast(kind).alias("b"), "text")
     )
-    kind = members.schema["member"].dataType.simpleString()
     return (
         members.unionByName(pivots)
-        .repartition("pivot", "part")
-        .sortWithinPartitions("pivot", "part", F.col("member").asc_nulls_first())
+        .repartition("a", "part")
+        .sortWithinPartitions("a", "part", F.col("b").asc_nulls_first())
         .mapInArrow(_confirm(similarity, size), f"a {kind}, b {kind}")
     )

@@ -31,8 +31,8 @@ from marktide.llm.words import slices
 
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
-#: Distinct parts that a task remembers before it starts afresh.
-REMEMBERED = 200_000
+#: Distinct parts that a Python worker remembers before it starts afresh.
+REMEMBERED = 400_000
 
 #: ``alternatives`` are the runners-up, best first: each says which token ranges
 #: of ``ids`` it replaces, and by what.
@@ -135,36 +135,45 @@ def segmentations(text: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     return found_paths
 
 
-class Encoder:
-    """Encodes texts, remembering the segmentations of the parts it has met."""
+class Parts(dict):
+    """Each part's token ids as bytes, their score, and how much worse its next segmentation is."""
 
     def __init__(self, vocabulary: Vocabulary, n: int):
+        super().__init__()
         self.vocabulary, self.n = vocabulary, n
-        self.known: dict[str, tuple[bytes, float, float]] = {}
 
-    def _part(self, unit: str) -> tuple[bytes, float, float]:
-        """Token ids as bytes, their score, and how much worse the next segmentation is."""
-        if len(self.known) >= REMEMBERED:
-            self.known.clear()
-        paths = segmentations(unit, self.vocabulary, min(self.n, 2))
+    def __missing__(self, part: str) -> tuple[bytes, float, float]:
+        if len(self) >= REMEMBERED:
+            self.clear()
+        paths = segmentations(part, self.vocabulary, min(self.n, 2))
         loss = paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf
-        part = self.known[unit] = (np.array(paths[0][1], np.int32).tobytes(), paths[0][0], loss)
-        return part
+        found = self[part] = (np.array(paths[0][1], np.int32).tobytes(), paths[0][0], loss)
+        return found
+
+
+class Encoder:
+    """Encodes texts, remembering the segmentations of the parts it has met."""
+
+    def __init__(self, vocabulary: Vocabulary, n: int):
+        self.vocabulary, self.n = vocabulary, n
+        self.known: Parts | None = None
 
     def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
         """Ids and score of the best segmentation, and the runners-up."""
-        units = UNIT.findall(f" {text}") if text else []
-        known = self.known
-        parts = [known.get(unit) or self._part(unit) for unit in units]
-        ids = np.frombuffer(b"".join([part[0] for part in parts]), np.int32)
-        score = math.fsum([part[1] for part in parts])
-        return ids, score, self._alternatives(units, parts, score) if self.n > 1 else []
-
-    def _alternatives(self, units: list[str], parts: list[tuple[bytes, float, float]], score: float) -> list[dict]:
+        if self.known is None:
+            self.known = Parts(self.vocabulary, self.n)
+        if not text:
+            return np.zeros(0, np.int32), 0.0, []
+        units = UNIT.findall(f" {text}")
+        ids, scores, losses = zip(*map(self.known.__getitem__, units))
+        score = math.fsum(scores)
+        return np.frombuffer(b"".join(ids), np.int32), score, self._alternatives(units, ids, losses, score)
+
+    def _alternatives(self, units: list[str], ids: tuple[bytes, ...], losses: tuple[float, ...], score: float) -> list[dict]:
         """Only the n - 1 parts that lose least by a change can differ in the n best."""
-        nearest = heapq.nsmallest(self.n - 1, ((part[2], at) for at, part in enumerate(parts)))
+        nearest = heapq.nsmallest(self.n - 1, range(len(losses)), key=losses.__getitem__)
         chosen: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        paths = {at: segmentations(units[at], self.vocabulary, self.n) for loss, at in nearest if loss < math.inf}
+        paths = {at: segmentations(units[at], self.vocabulary, self.n) for at in nearest if losses[at] < math.inf}
         for at, ways in sorted(paths.items()):
             longer = [
                 (loss + ways[0][0] - way[0], changes + (((at, k),) if k else ()))
@@ -175,11 +184,7 @@ class Encoder:
         found = []
         for loss, changes in chosen[1:]:
             spans = [
-                {
-                    "at": sum(len(part[0]) for part in parts[:at]) // 4,
-                    "length": len(parts[at][0]) // 4,
-                    "ids": paths[at][k][1],
-                }
+                {"at": len(b"".join(ids[:at])) // 4, "length": len(ids[at]) // 4, "ids": paths[at][k][1]}
                 for at, k in changes
             ]
             found.append({"score": score - loss, "changes": spans})
@@ -204,12 +209,12 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
     replaced. A null or empty text has no tokens and the score 0.
     """
     texts = texts.drop(into)
-    shared = texts.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = texts.sparkSession.sparkContext.broadcast(Encoder(vocabulary, n))
     schema = T.StructType([*texts.schema.fields, T.StructField(into, ENCODED)])
     arrow = _arrow_type()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(shared.value, n)
+        encoder = shared.value  # lives as long as the worker, and so does what it remembers
         for batch in batches:
             for rows in slices(batch, text):
                 found = [encoder.encode(x or "") for x in rows.column(text).to_pylist()]
