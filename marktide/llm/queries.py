@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marktide.llm import decontamination, line_dedup, near_duplicates, pieces, toxicity
+from marktide.llm import (
+    decontamination,
+    language_id,
+    line_dedup,
+    lm_scoring,
+    main_text,
+    near_duplicates,
+    pieces,
+    toxicity,
+    vector_search,
+)
 
 #: Labelled rows the toxicity index is fitted on, at most.
 TOXICITY_EXAMPLES = 12_000
@@ -90,3 +100,34 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 vectors nearest to every twentieth one, by inner product of vectors on a grid of 1/64."""
+    vectors = _read(spark, data_dir, "embeddings").select(
+        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector")
+    )
+    found = vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
+    return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every page."""
+    pages = main_text.extract(_read(spark, data_dir, "pages").select("page_id", "url", "html"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def page_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The language of every page, with its probability."""
+    languages = ["de", "en", "es", "fr"]
+    model = language_id.fit(_read(spark, data_dir, "documents"), languages)
+    pages = _read(spark, data_dir, "pages").select("page_id", "url", "html")
+    return language_id.identify(pages, model, languages)
+
+
+def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much more each document resembles documents labelled as good than all others."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    good = _read(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
+    model = lm_scoring.fit(documents.join(good, "doc_id", "left"))
+    return lm_scoring.score(documents, model).select("doc_id", "lm.*")
