@@ -35,7 +35,7 @@ MARKUP = r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>|&#?\w+;"
 def fit(documents: DataFrame, languages: list[str], text: str = "text", lang: str = "lang") -> np.ndarray:
     """Log-probability of each n-gram cell in each language, from documents of known language."""
     number = reduce(lambda when, pair: when.when(F.col(lang) == pair[1], pair[0]), enumerate(languages), F.when(F.lit(False), -1))
-    counts = class_counts(documents.select(text, number.alias("label")), len(languages), ORDER, BITS, text)
+    counts = class_counts(documents.select(text, number.alias("label")), len(languages), {ORDER: BITS}, text)[ORDER]
     return np.log((counts + 0.5) / (counts.sum(axis=1, keepdims=True) + 0.5 * counts.shape[1])).astype(np.float32)
 
 

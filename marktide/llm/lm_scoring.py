@@ -44,7 +44,7 @@ def fit(documents: DataFrame, text: str = "text", target: str = "target") -> dic
     background.
     """
     marked = documents.select(text, F.when(F.col(target), TARGET).otherwise(BACKGROUND).alias("label"))
-    return {order: class_counts(marked, 2, order, bits, text) for order, bits in ORDERS.items()}
+    return class_counts(marked, 2, ORDERS, text)
 
 
 def losses(counts: dict[int, np.ndarray], data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

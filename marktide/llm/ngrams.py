@@ -34,41 +34,49 @@ def cells(data: np.ndarray, offsets: np.ndarray, order: int, bits: int) -> tuple
     spaced[at] = data[first:last]
     value = spaced.copy()
     for back in range(1, order):
-        value[back:] = value[back:] * np.uint32(1) + spaced[:-back] * np.uint32(pow(0x01000193, back, 1 << 32))
+        value[back:] += spaced[:-back] * np.uint32(pow(0x01000193, back, 1 << 32))
     value = (value ^ (value >> np.uint32(15))) * np.uint32(0x85EBCA6B)
     return (value >> np.uint32(32 - bits))[at].astype(np.int64), owner
 
 
-def class_counts(rows: DataFrame, classes: int, order: int, bits: int, text: str = "text", label: str = "label") -> np.ndarray:
-    """How often each cell occurs in the texts of each class: an array of (classes, 2 ** bits).
+def class_counts(
+    rows: DataFrame, classes: int, orders: dict[int, int], text: str = "text", label: str = "label"
+) -> dict[int, np.ndarray]:
+    """How often each cell occurs in the texts of each class: arrays of (classes, 2 ** bits) by n-gram length.
 
-    ``label`` is the class number; rows with a null or unknown label, or without
-    text, do not count.
+    ``orders`` maps each n-gram length to the bits of its table. ``label`` is
+    the class number; rows with a null or unknown label, or without text, do not
+    count. The texts are read once.
     """
-    columns = rows.select(text, label)
-    width = (1 << bits) // BLOCKS
+    sizes = {order: 1 << bits for order, bits in orders.items()}
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((classes, 1 << bits), np.int64)
+        totals = {order: np.zeros((classes, size), np.int64) for order, size in sizes.items()}
         for batch in batches:
             for part in slices(batch, text):
                 labels = part.column(label).cast(pa.int64()).fill_null(-1).to_numpy(zero_copy_only=False)
                 data, offsets = text_buffer(part.column(text))
-                cell, owner = cells(data, offsets, order, bits)
-                mine = labels[owner]
-                known = (mine >= 0) & (mine < classes)
-                key = mine[known] * (1 << bits) + cell[known]
-                total += np.bincount(key, minlength=classes << bits).reshape(total.shape)
-        for block in range(BLOCKS):
-            counts = total[:, block * width : (block + 1) * width]
-            yield pa.RecordBatch.from_arrays([pa.array([block]), pa.array([counts.tobytes()], pa.binary())], ["block", "counts"])
+                for order, total in totals.items():
+                    cell, owner = cells(data, offsets, order, orders[order])
+                    mine = labels[owner]
+                    known = (mine >= 0) & (mine < classes)
+                    key = mine[known] * total.shape[1] + cell[known]
+                    total += np.bincount(key, minlength=total.size).reshape(total.shape)
+        for order, total in totals.items():
+            for block, counts in enumerate(np.array_split(total, BLOCKS, axis=1)):
+                key = pa.array([order * BLOCKS + block])
+                yield pa.RecordBatch.from_arrays([key, pa.array([counts.tobytes()], pa.binary())], ["block", "counts"])
 
     def add(a: bytes, b: bytes) -> bytes:
         return (np.frombuffer(a, np.int64) + np.frombuffer(b, np.int64)).tobytes()
 
-    parts = columns.mapInArrow(count, "block long, counts binary").rdd.map(lambda r: (r[0], bytes(r[1])))
+    parts = rows.select(text, label).mapInArrow(count, "block long, counts binary").rdd.map(lambda r: (r[0], bytes(r[1])))
     summed = dict(parts.reduceByKey(add, BLOCKS).collect())
-    empty = np.zeros((classes, width), np.int64).tobytes()
-    return np.concatenate(
-        [np.frombuffer(summed.get(block, empty), np.int64).reshape(classes, width) for block in range(BLOCKS)], axis=1
-    )
+
+    def table(order: int) -> np.ndarray:
+        if order * BLOCKS not in summed:
+            return np.zeros((classes, sizes[order]), np.int64)
+        blocks = [np.frombuffer(summed[order * BLOCKS + block], np.int64).reshape(classes, -1) for block in range(BLOCKS)]
+        return np.concatenate(blocks, axis=1)
+
+    return {order: table(order) for order in orders}

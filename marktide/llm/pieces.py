@@ -27,12 +27,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marktide.llm.words import slices
+from marktide.llm.words import mix, slices
 
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct parts that a Python worker remembers before it starts afresh.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: Parts of more characters are searched one by one.
+LONG_PART = 40
 
 #: ``alternatives`` are the runners-up, best first: each says which token ranges
 #: of ``ids`` it replaces, and by what.
@@ -135,20 +137,89 @@ def segmentations(text: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
     return found_paths
 
 
-class Parts(dict):
-    """Each part's token ids as bytes, their score, and how much worse its next segmentation is."""
-
-    def __init__(self, vocabulary: Vocabulary, n: int):
-        super().__init__()
-        self.vocabulary, self.n = vocabulary, n
-
-    def __missing__(self, part: str) -> tuple[bytes, float, float]:
-        if len(self) >= REMEMBERED:
-            self.clear()
-        paths = segmentations(part, self.vocabulary, min(self.n, 2))
-        loss = paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf
-        found = self[part] = (np.array(paths[0][1], np.int32).tobytes(), paths[0][0], loss)
-        return found
+class Lattices:
+    """Viterbi over many parts at once, one array step per character position."""
+
+    def __init__(self, vocabulary: Vocabulary):
+        self.longest = vocabulary.longest
+        keys, ids, scores = [], [], []
+        for text, (i, score) in vocabulary.pieces.items():
+            keys.append(self._keys(np.array([[ord(c) for c in text]], np.uint64))[0, -1])
+            ids.append(i)
+            scores.append(score)
+        order = np.argsort(np.array(keys, np.uint64))
+        self.keys = np.array(keys, np.uint64)[order]
+        if (self.keys[1:] == self.keys[:-1]).any():
+            raise ValueError("two pieces have the same hash")
+        self.ids, self.scores = np.array(ids, np.int32)[order], np.array(scores)[order]
+        self.maybe = np.zeros(1 << 20, bool)
+        self.maybe[self.keys >> np.uint64(44)] = True
+
+    @staticmethod
+    def _keys(codes: np.ndarray) -> np.ndarray:
+        """Hash of each row's text up to each character."""
+        sums = np.zeros(len(codes), np.uint64)
+        keys = np.empty(codes.shape, np.uint64)
+        for at in range(codes.shape[1]):
+            sums = mix(sums * np.uint64(0x100000001B3) + codes[:, at] + np.uint64(1))
+            keys[:, at] = sums
+        return keys
+
+    def solve(self, parts: list[str]) -> list[tuple[bytes, float, float] | None]:
+        """Token ids as bytes, score, and how much worse the next segmentation is.
+
+        None for parts with a character that no piece holds. The next best
+        path leaves the best one by some edge, so its score is the best sum of
+        a forward score, an edge off the best path, and a backward score.
+        """
+        size = max(map(len, parts))
+        text = np.array([part.ljust(size, "\0") for part in parts])
+        codes = text.view(np.uint32).reshape(len(parts), size).astype(np.uint64)
+        lengths = np.array([len(part) for part in parts])
+        rows = np.arange(len(parts))
+        ahead = np.full((len(parts), size + 1), -np.inf)
+        ahead[:, 0] = 0.0
+        into = np.zeros((len(parts), size + 1), np.int32)
+        token = np.zeros((len(parts), size + 1), np.int32)
+        edges = []
+        for start in range(size):
+            keys = self._keys(codes[:, start : start + self.longest])
+            for length in range(1, keys.shape[1] + 1):
+                key = keys[:, length - 1]
+                live = np.flatnonzero(self.maybe[key >> np.uint64(44)] & (lengths >= start + length))
+                at = np.minimum(np.searchsorted(self.keys, key[live]), len(self.keys) - 1)
+                known = self.keys[at] == key[live]
+                live, at = live[known], at[known]
+                score, end = self.scores[at], start + length
+                edges.append((start, end, live, score))
+                total = ahead[live, start] + score
+                better = total > ahead[live, end]
+                live, at = live[better], at[better]
+                ahead[live, end], into[live, end], token[live, end] = total[better], start, self.ids[at]
+        behind = np.full((len(parts), size + 1), -np.inf)
+        behind[rows, lengths] = 0.0
+        on_path = np.full((len(parts), size + 1), -1, np.int32)
+        position = lengths.copy()
+        while position.any():
+            moving = np.flatnonzero(position)
+            on_path[moving, position[moving]] = into[moving, position[moving]]
+            position[moving] = into[moving, position[moving]]
+        best, second = ahead[rows, lengths], np.full(len(parts), -np.inf)
+        for start, end, live, score in reversed(edges):
+            total = score + behind[live, end]
+            behind[live, start] = np.maximum(behind[live, start], total)
+            off = live[on_path[live, end] != start]
+            value = (ahead[live, start] + total)[on_path[live, end] != start]
+            second[off] = np.maximum(second[off], value)
+        kept = on_path >= 0
+        bounds = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])
+        ids = token[kept]
+        reached = best > -np.inf
+        losses = np.subtract(best, second, where=reached, out=np.full(len(parts), np.inf))
+        return [
+            (ids[bounds[i] : bounds[i + 1]].tobytes(), float(best[i]), float(losses[i])) if reached[i] else None
+            for i in range(len(parts))
+        ]
 
 
 class Encoder:
@@ -156,18 +227,35 @@ class Encoder:
 
     def __init__(self, vocabulary: Vocabulary, n: int):
         self.vocabulary, self.n = vocabulary, n
-        self.known: Parts | None = None
-
-    def encode(self, text: str) -> tuple[np.ndarray, float, list[dict]]:
-        """Ids and score of the best segmentation, and the runners-up."""
-        if self.known is None:
-            self.known = Parts(self.vocabulary, self.n)
-        if not text:
-            return np.zeros(0, np.int32), 0.0, []
-        units = UNIT.findall(f" {text}")
-        ids, scores, losses = zip(*map(self.known.__getitem__, units))
-        score = math.fsum(scores)
-        return np.frombuffer(b"".join(ids), np.int32), score, self._alternatives(units, ids, losses, score)
+        self.lattices = Lattices(vocabulary)
+        self.known: dict[str, tuple[bytes, float, float]] = {}
+
+    def _learn(self, parts: list[str]) -> None:
+        """Search the lattices of new parts: together if short, one by one if long or spelled in bytes."""
+        parts.sort(key=len)
+        short = [part for part in parts if len(part) <= LONG_PART]
+        for first in range(0, len(short), 4096):
+            some = short[first : first + 4096]
+            self.known.update((part, found) for part, found in zip(some, self.lattices.solve(some)) if found)
+        for part in parts:
+            if part not in self.known:
+                paths = segmentations(part, self.vocabulary, 2)
+                loss = paths[0][0] - paths[1][0] if len(paths) > 1 else math.inf
+                self.known[part] = (np.array(paths[0][1], np.int32).tobytes(), paths[0][0], loss)
+
+    def encode(self, texts: list[str]) -> Iterator[tuple[np.ndarray, float, list[dict]]]:
+        """Ids and score of each text's best segmentation, and the runners-up."""
+        units = [UNIT.findall(f" {text}") if text else [] for text in texts]
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(list({part for of_text in units for part in of_text if part not in self.known}))
+        for of_text in units:
+            if not of_text:
+                yield np.zeros(0, np.int32), 0.0, []
+                continue
+            ids, scores, losses = zip(*map(self.known.__getitem__, of_text))
+            score = math.fsum(scores)
+            yield np.frombuffer(b"".join(ids), np.int32), score, self._alternatives(of_text, ids, losses, score)
 
     def _alternatives(self, units: list[str], ids: tuple[bytes, ...], losses: tuple[float, ...], score: float) -> list[dict]:
         """Only the n - 1 parts that lose least by a change can differ in the n best."""
@@ -216,8 +304,8 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value  # lives as long as the worker, and so does what it remembers
         for batch in batches:
-            for rows in slices(batch, text):
-                found = [encoder.encode(x or "") for x in rows.column(text).to_pylist()]
+            for rows in slices(batch, text, 2 << 20):
+                found = list(encoder.encode(rows.column(text).to_pylist()))
                 lengths = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(lengths, np.concatenate([ids for ids, _, _ in found]))
                 scores = pa.array([score for _, score, _ in found], pa.float64())

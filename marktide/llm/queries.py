@@ -15,6 +15,7 @@ from marktide.llm import (
     main_text,
     near_duplicates,
     pieces,
+    quality,
     toxicity,
     vector_search,
 )
@@ -131,3 +132,16 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     good = _read(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
     model = lm_scoring.fit(documents.join(good, "doc_id", "left"))
     return lm_scoring.score(documents, model).select("doc_id", "lm.*")
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Probability that each document is of good quality, from its text and from its metadata."""
+    labels = (
+        _read(spark, data_dir, "labels")
+        .where(F.col("doc_id").isNotNull() & ~held_out())
+        .groupBy("doc_id")
+        .agg(F.max("quality").alias("label"))
+    )
+    documents = _read(spark, data_dir, "documents")
+    scored = quality.score(documents.join(labels, "doc_id", "left"), categories=["source", "lang"], numbers=["n_chars"])
+    return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "quality", "text_logit", "metadata_logit")
