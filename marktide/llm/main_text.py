@@ -37,7 +37,7 @@ DROPPED = frozenset(
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose content is not markup.
 RAW = frozenset("script style textarea title noscript iframe xmp".split())
-#: A start tag of these ends an open paragraph.
+#: Elements that hold an article.
 ARTICLES = frozenset(("article", "main"))
 
 #: Words in class, id or role that mark parts which are not article text.
@@ -150,10 +150,9 @@ def main_text(html: str | None) -> str:
     # stretches between a surge and the following dive; the one with the most text is the article
     stretches = np.split(surges, np.flatnonzero(np.diff(surges) > WINDOW) + 1)
     start, end = max(((s[0], s[-1] + 1) for s in stretches), key=lambda s: lengths[s[0] : s[1]].sum())
-    while start < end - 1 and lengths[start] * 4 < SURGE and lengths[start + 1] * 4 < SURGE:
+    # the window sees a surge before its line comes
+    while start < end - 1 and lengths[start] * 2 < SURGE:
         start += 1
-    while end < len(lines) and lengths[end] * 2 >= SURGE:
-        end += 1
     return "\n".join(text for text, _ in lines[start:end])
 
 

@@ -250,7 +250,7 @@ def _across_groups(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, s
         .where("held > 1")
         .select("band", F.col("top.component").alias("largest"))
     )
-    state = state.join(largest, "band").join(sketches.select("id", "sketch", "n_shingles"), "id").checkpoint()
+    state = state.join(largest, "band").join(sketches.select("id", "sketch", "n_shingles"), "id")
     minor = state.where("component != largest").selectExpr("band", "id a", "component group_a", "sketch s1", "n_shingles n1")
     other = state.selectExpr("band", "id b", "component", "largest", "sketch s2", "n_shingles n2")
     # two documents outside the largest group meet once
