@@ -107,7 +107,7 @@ def load_vocabulary(model_file: str) -> Vocabulary:
 def segmentations(text: str, vocabulary: Vocabulary, n: int) -> list[tuple[float, list[int]]]:
     """The n best-scoring segmentations of a lattice, best first (fewer if there are no more).
 
-    Ties go to the segmentation whose pieces, read from the end, have smaller ids.
+    Of equal scores, the one whose search from the end gets ahead first comes first.
     """
     pieces, longest = vocabulary.pieces, vocabulary.longest
     size = len(text)
@@ -126,14 +126,26 @@ def segmentations(text: str, vocabulary: Vocabulary, n: int) -> list[tuple[float
             into.append((end - 1, score, spelled))
             best[end] = max(best[end], best[end - 1] + score)
     found_paths: list[tuple[float, list[int]]] = []
-    queue = [(-best[size], (), size, 0.0)]
+    # entries: cost of the whole path (rounded, so that ties are ties), position, order of arrival,
+    # score and tokens from there to the end; no position is left more than n times
+    queue: list[tuple] = [(round(-best[size], 9), size, 0, 0.0, None)]
+    left, arrivals = [0] * (size + 1), 0
     while queue and len(found_paths) < n:
-        cost, path, at, behind = heapq.heappop(queue)
+        _, at, _, behind, path = heapq.heappop(queue)
         if at == 0:
-            found_paths.append((-cost, [i for ids in reversed(path) for i in ids]))
+            ids = []
+            while path:
+                ids.extend(path[0])
+                path = path[1]
+            found_paths.append((behind, ids))
             continue
+        if left[at] == n:
+            continue
+        left[at] += 1
         for start, score, ids in edges[at]:
-            heapq.heappush(queue, (-(best[start] + score + behind), (*path, ids), start, behind + score))
+            arrivals += 1
+            cost = round(-(best[start] + score + behind), 9)
+            heapq.heappush(queue, (cost, start, arrivals, behind + score, (ids, path)))
     return found_paths
 
 

@@ -69,7 +69,7 @@ def test_search_matches_a_full_scan(spark, monkeypatch, shard_rows):
     vectors = rng.integers(-4, 5, (300, 6)).astype(float)
     vectors[50:120] = vectors[50]
     rows = [(i, v.tolist()) for i, v in enumerate(vectors)]
-    odd = [(900, None), (901, [1.0, None, 0, 0, 0, 0]), (902, [math.nan] * 6), (903, [math.inf] * 6), rows[3]]
+    odd = [(900, None), (901, [1.0, None, 0.0, 0.0, 0.0, 0.0]), (902, [math.nan] * 6), (903, [math.inf] * 6), rows[3]]
     frame = spark.createDataFrame([*rows, *odd], "vec_id long, vector array<double>")
     found: dict[int, list] = {}
     for r in vector_search.top_k(frame, frame.where("vec_id % 20 = 0 or vec_id = 51"), k=7).collect():
