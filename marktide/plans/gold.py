@@ -51,13 +51,13 @@ def book_positions(clean: DataFrame, at: datetime | Column | None = None) -> Dat
 
     avg_price = sum(qty * price) / sum(qty) over buys and sells together; a
     NULL price still adds its qty to the divisor. NULL when sum(qty) is 0 or
-    NULL. Aggregated partially on each task before the shuffle.
+    NULL. A quantity beyond 64 bits is NULL rather than an error. Aggregated partially on each task before the shuffle.
     """
     qty = F.col("qty")
     return clean.groupBy("book", "symbol").agg(
-        F.sum(signed_qty("side", "qty")).alias("net_qty"),
-        F.sum(qty).alias("gross_qty"),
-        F.try_divide(F.sum(qty * F.col("price")), F.sum(qty).cast("double")).alias("avg_price"),
+        F.try_sum(signed_qty("side", "qty")).alias("net_qty"),
+        F.try_sum(qty).alias("gross_qty"),
+        F.try_divide(F.sum(qty * F.col("price")), F.try_sum(qty).cast("double")).alias("avg_price"),
         F.count(F.lit(1)).alias("trade_count"),
     ).withColumn("processed_at", _stamp(at))
 

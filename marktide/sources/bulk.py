@@ -49,7 +49,7 @@ def read_bulk_folder(spark: SparkSession, root: str) -> DataFrame:
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.txt")
         .load(root)
-        .select(relative_path("path", root).alias("path"), F.decode(F.col("content"), "UTF-8").alias("body"))
+        .select(relative_path("path", root).alias("path"), F.make_valid_utf8(F.col("content").cast("string")).alias("body"))
     )
     return read_bulk_bars(files)
 
@@ -139,8 +139,10 @@ def read_bar_archives(spark: SparkSession, root: str, glob: str = "*.zip") -> Da
         .select("path")
     )
     members = archives.mapInPandas(_member_lister(), _MEMBER_SCHEMA).where(F.col("member").endswith(".txt"))
-    # Spread members over tasks so one large archive is read by many tasks.
-    spread = members.repartition(F.col("archive"), F.col("member"))
+    # A fixed number of partitions keeps adaptive execution from merging the
+    # short member names into one task; four per core even out member sizes.
+    tasks = 4 * spark.sparkContext.defaultParallelism
+    spread = members.repartition(tasks, F.col("archive"), F.col("member"))
     lines = spread.mapInPandas(_line_reader(), LINE_SCHEMA)
     kept = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
     return parse_bulk_lines(kept)

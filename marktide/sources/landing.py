@@ -103,7 +103,7 @@ def read_price_folder(spark: SparkSession, root: str, at: Column | None = None)
         .load(root)
         .select(
             relative_path("path", root).alias("path"),
-            F.decode(F.col("content"), "UTF-8").alias("body"),
+            F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
         )
     )
     bars = landed_price_bars(files)

@@ -180,10 +180,8 @@ class Lakehouse:
         fs, base = self._fs
 
         def dirs(path: str) -> list[str]:
-            try:
-                infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
-            except OSError:
-                return []
+            # a missing folder has no tables; any other storage error stops the caller
+            infos = fs.get_file_info(pafs.FileSelector(path, allow_not_found=True))
             return [i.path for i in infos if i.type == pafs.FileType.Directory]
 
         rows = []
@@ -215,7 +213,9 @@ class Lakehouse:
                     "snapshot",
                 ).collect()
             ]
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
 
     def snapshot(self, name: str) -> Snapshot | None:
@@ -464,7 +464,12 @@ class Lakehouse:
         comment = self._comment_of(name)
         # The scan already packs small files into read partitions; coalescing
         # merges them without a shuffle.
-        self.commit(self.read(name), name, comment, operation="compact", partitions=files_after)
+        rows, column = self.read(name), self.partitioned_by(name)
+        comments = {f.name: f.metadata["comment"] for f in rows.schema.fields if "comment" in f.metadata}
+        if column:
+            self.commit_partitions(rows, name, column, None, comment, comments, "compact")
+        else:
+            self.commit(rows, name, comment, comments, operation="compact", partitions=files_after)
         after = self.file_stats(name)
         return {
             "rows_before": before["rows"],

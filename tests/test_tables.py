@@ -90,3 +90,28 @@ def test_compacting_a_partitioned_table_keeps_rows(spark):
     counts = lake.compact("gold.parts", target_file_bytes=1 << 20)
     assert counts["rows_before"] == counts["rows_after"] == len(expected)
     assert sorted(map(tuple, lake.read("gold.parts").collect())) == expected
+
+
+def test_compaction_keeps_column_comments_and_partitions(spark):
+    lake = Lakehouse(spark, fresh_folder(spark, "tables-test"), new=True)
+    rows = spark.range(20).select("id", (F.col("id") % 3).alias("part"))
+    lake.replace(rows, "gold.plain", "Things.", {"id": "A number."})
+    lake.commit_partitions(rows, "gold.parted", "part", None, "Things.", {"id": "A number."})
+    for name in ("gold.plain", "gold.parted"):
+        lake.compact(name)
+        assert lake.read(name).schema["id"].metadata.get("comment") == "A number."
+    assert lake.partitioned_by("gold.parted") == "part"
+
+
+def test_a_failed_listing_is_not_an_empty_store(spark, monkeypatch):
+
+    root = fresh_folder(spark, "tables-test")
+    Lakehouse(spark, root, new=True).replace(spark.range(3), "gold.things")
+
+    def fail(*_):
+        raise OSError("storage is away")
+
+    lake = Lakehouse(spark, root)
+    lake._fs = (type("Away", (), {"get_file_info": fail})(), lake._fs[1])
+    with pytest.raises(OSError):
+        lake.exists("gold.things")
