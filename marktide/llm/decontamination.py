@@ -158,9 +158,8 @@ def _occurrences(words: np.ndarray, bounds: np.ndarray, phrases: Phrases) -> tup
     at = np.minimum(np.searchsorted(phrases.vocabulary, words), len(phrases.vocabulary) - 1)
     symbols = np.where(phrases.vocabulary[at] == words, at + 1, 0)
     # runs of benchmark words that are too short for any phrase need no index
-    breaks = np.unique(np.concatenate([np.flatnonzero(symbols == 0), bounds - 1, bounds]))
-    breaks = breaks[(breaks >= 0) & (breaks < len(words))]
-    edges = np.unique(np.concatenate([[0, len(words)], bounds, np.flatnonzero(symbols == 0), np.flatnonzero(symbols == 0) + 1]))
+    gaps = np.flatnonzero(symbols == 0)
+    edges = np.unique(np.concatenate([[0, len(words)], bounds, gaps, gaps + 1]))
     first, last = edges[:-1], edges[1:]
     long = (last - first >= phrases.lengths.min()) & (symbols[first] != 0)
     first, sizes = first[long], (last - first)[long]
