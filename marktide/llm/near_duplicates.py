@@ -9,8 +9,10 @@ Only the groups matter, so links are not sought between all pairs. First every
 band bucket elects its most central document as pivot and compares all others
 with it, which joins a group of thousands of near copies at the cost of one
 comparison each. In the buckets that still hold several groups, every document
-outside the largest group is then compared with those of the other groups. Any
-two documents of a bucket are thus compared or already joined.
+outside the largest group is then compared with those of the other groups. For
+this the documents are dealt into blocks, and each task takes two blocks at a
+time, so a bucket of any size neither meets in one task nor becomes a table of
+pairs. Any two documents of a bucket are thus compared or already joined.
 """
 
 from __future__ import annotations
@@ -34,6 +36,8 @@ SKETCH_BITS = 2048
 WORTHWHILE = 0.05
 #: Members of a pivot's comparisons that one task group holds.
 GROUP_ROWS = 128
+#: Documents of a bucket, and shingles of these, that one block holds.
+BLOCK_ROWS, BLOCK_SHINGLES = 256, 1 << 19
 
 _MULTIPLIERS = np.random.default_rng(20240105).integers(1, 2**31, BANDS * BAND_VALUES, np.uint32) * np.uint32(2) + np.uint32(1)
 
@@ -201,7 +205,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
     buckets = buckets.join(shared, "band").checkpoint()
     central = buckets.groupBy("id").agg(F.sum("n").alias("central"))
-    sketches = distinct.select("id", "sketch", "n_shingles").join(central, "id").checkpoint()
+    keys = F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("keys")
+    sketches = distinct.select("id", "sketch", "n_shingles", keys).join(central, "id").checkpoint()
     nodes = sketches.select("id")
     texts = rows.join(nodes, "id", "left_semi").dropDuplicates(["id"])
     links = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
@@ -232,7 +237,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
         if linked <= WORTHWHILE * compared:
             break
 
-    rest = _links(_across_groups(buckets, groups, sketches, similarity), texts, similarity, size)
+    rest = _links_across_groups(buckets, groups, sketches, texts, similarity, size)
     labels = components(worded.select("id").distinct(), links.unionByName(rest).unionByName(same))
     labels = labels.withColumnRenamed("component", "linked")
     return described.select("id", "n_shingles").join(labels, "id", "left").select(
@@ -240,24 +245,158 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     )
 
 
-def _across_groups(buckets: DataFrame, groups: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of a bucket in different groups whose sketches are close; one of them is outside the largest group."""
-    state = buckets.join(groups, "id").select("band", "id", "component")
-    sizes = state.groupBy("band", "component").agg(F.count("*").alias("size"))
-    largest = (
+def _blocks(rows: Column, shingles: Column) -> Column:
+    return F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES))
+
+
+def _links_across_groups(
+    buckets: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float, size: int
+) -> DataFrame:
+    """Links (a, b) between documents of a bucket in different groups; one of them is outside the largest group."""
+    kind = texts.schema["id"].dataType.simpleString()
+    state = buckets.join(groups, "id").join(sketches.select("id", "n_shingles"), "id")
+    sizes = state.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
+    contended = (
         sizes.groupBy("band")
-        .agg(F.max(F.struct("size", "component")).alias("top"), F.count("*").alias("held"))
+        .agg(
+            F.max(F.struct("size", "weight", "component")).alias("top"),
+            F.sum("size").alias("size"),
+            F.sum("weight").alias("weight"),
+            F.count("*").alias("held"),
+        )
         .where("held > 1")
-        .select("band", F.col("top.component").alias("largest"))
+        .select(
+            "band",
+            F.col("top.component").alias("largest"),
+            _blocks(F.col("size") - F.col("top.size"), F.col("weight") - F.col("top.weight")).alias("outside"),
+            _blocks(F.col("top.size"), F.col("top.weight")).alias("inside"),
+        )
     )
-    state = state.join(largest, "band").join(sketches.select("id", "sketch", "n_shingles"), "id")
-    minor = state.where("component != largest").selectExpr("band", "id a", "component group_a", "sketch s1", "n_shingles n1")
-    other = state.selectExpr("band", "id b", "component", "largest", "sketch s2", "n_shingles n2")
-    # two documents outside the largest group meet once
-    once = (F.col("component") == F.col("largest")) | (F.col("a") < F.col("b"))
-    apart = F.col("group_a") != F.col("component")
-    pairs = minor.join(other, (minor["band"] == other["band"]) & apart & once & _alike(similarity))
-    return pairs.select("a", "b").distinct()
+    # blocks of the largest group meet only those of the others, which also meet each other
+    is_outside, deal = F.col("component") != F.col("largest"), F.xxhash64("id")
+    block = F.when(is_outside, F.pmod(deal, "outside")).otherwise(F.col("outside") + F.pmod(deal, "inside"))
+    met = F.col("outside") + F.when(is_outside, F.col("inside")).otherwise(0)
+    cells = (
+        state.select("band", "id", "component")
+        .join(contended, "band")
+        .select("band", "id", "component", block.alias("block"), F.explode(F.sequence(F.lit(0), met - 1)).alias("other"))
+        .select(
+            F.xxhash64("band", F.least("block", "other"), F.greatest("block", "other")).alias("cell"),
+            F.shiftright("band", 32).cast("int").alias("band"),
+            "id",
+            "component",
+            "block",
+            (F.col("block") == F.col("other")).alias("alone"),
+        )
+        .join(sketches.select("id", "n_shingles", "sketch", "keys"), "id")
+    )
+    candidates = (
+        cells.repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_candidates(similarity), f"cell long, id {kind}, partners array<{kind}>")
+        .checkpoint()
+    )
+    return (
+        candidates.join(texts, "id")
+        .repartition("cell")
+        .sortWithinPartitions("cell")
+        .mapInArrow(_confirm_partners(similarity, size), f"a {kind}, b {kind}")
+    )
+
+
+def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Cut batches sorted by ``cell`` anew, so that no cell is spread over two."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not len(batch):
+            continue
+        cell = batch.column("cell").to_numpy()
+        last = int(np.searchsorted(cell, cell[-1]))
+        if held and (last or held[-1].column("cell")[-1].as_py() != cell[0]):
+            yield from pa.Table.from_batches([*held, batch.slice(0, last)]).combine_chunks().to_batches()
+            held = []
+        elif last:
+            yield batch.slice(0, last)
+        held.append(batch.slice(last))
+    if held:
+        yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+
+
+def _matrix(column: pa.Array) -> np.ndarray:
+    return column.flatten().to_numpy().reshape(len(column), -1)
+
+
+def _candidates(similarity: float):
+    """Arrow function over whole cells: documents with close sketches, each pair listed with one of the two.
+
+    Two documents that share several bands are compared in the first of these only.
+    """
+    limit = _xor_limit(similarity)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_cells(batches):
+            cell, band, group, block, alone, size = (
+                rows.column(c).to_numpy(zero_copy_only=False)
+                for c in ("cell", "band", "component", "block", "alone", "n_shingles")
+            )
+            sketch, keys = _matrix(rows.column("sketch")), _matrix(rows.column("keys"))
+            pairs = []
+            # every row meets the row so many places further on, as long as any cell reaches that far
+            for ahead in range(1, len(rows)):
+                a = np.flatnonzero(cell[:-ahead] == cell[ahead:])
+                if not len(a):
+                    break
+                b = a + ahead
+                meet = (group[a] != group[b]) & (alone[a] | (block[a] != block[b]))
+                meet &= np.minimum(size[a], size[b]) >= np.maximum(size[a], size[b]) * (similarity - 1e-9)
+                a, b = a[meet], b[meet]
+                near = np.bitwise_count(sketch[a] ^ sketch[b]).sum(axis=1, dtype=np.int64) <= limit
+                a, b = a[near], b[near]
+                first = keys[a, (keys[a] == keys[b]).argmax(axis=1)] == band[a]
+                pairs.append((a[first], b[first]))
+            if not pairs:
+                continue
+            a, b = (np.concatenate(side) for side in zip(*pairs))
+            order = np.argsort(a, kind="stable")
+            a, b = a[order], b[order]
+            members = np.union1d(a, b)
+            bounds = pa.array(np.append(np.searchsorted(a, members), len(a)), pa.int32())
+            ids = rows.column("id")
+            partners = pa.ListArray.from_arrays(bounds, ids.take(pa.array(b)))
+            yield pa.RecordBatch.from_arrays(
+                [rows.column("cell").take(pa.array(members)), ids.take(pa.array(members)), partners], ["cell", "id", "partners"]
+            )
+
+    return run
+
+
+def _confirm_partners(similarity: float, size: int):
+    """Arrow function over whole cells: the listed pairs whose full shingle sets are similar enough."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _whole_cells(batches):
+            sets: list[np.ndarray] = []
+            for part in slices(rows, "text"):
+                found, bounds = shingle_sets(part.column("text"), size)
+                sets.extend(found[first:last] for first, last in zip(bounds[:-1], bounds[1:]))
+            cells, ids = rows.column("cell").to_pylist(), rows.column("id").to_pylist()
+            place = {key: row for row, key in enumerate(zip(cells, ids))}
+            a, b = [], []
+            for row, partners in enumerate(rows.column("partners").to_pylist()):
+                if not partners:
+                    continue
+                own, others = sets[row], [sets[place[cells[row], partner]] for partner in partners]
+                counts = np.array([len(other) for other in others])
+                shingles = np.concatenate(others)
+                at = np.minimum(np.searchsorted(own, shingles), len(own) - 1)
+                common = np.add.reduceat((own[at] == shingles).astype(np.int64), np.cumsum(counts) - counts)
+                linked = 100 * common >= round(100 * similarity) * (len(own) + counts - common)
+                b.extend(partners[k] for k in np.flatnonzero(linked))
+                a.extend([ids[row]] * int(linked.sum()))
+            kind = rows.schema.field("id").type
+            yield pa.RecordBatch.from_arrays([pa.array(a, kind), pa.array(b, kind)], ["a", "b"])
+
+    return run
 
 
 def _close(pairs: DataFrame, sketches: DataFrame, similarity: float) -> DataFrame:

@@ -40,7 +40,10 @@ def _near_copies(seed: int) -> list[tuple[int, str | None, str, str]]:
     return [(i + 1, text, f"s{i % 3}", "x") for i, text in enumerate(texts)]
 
 
-def test_near_duplicates_match_all_pairs(spark):
+@pytest.mark.parametrize("block_rows", [256, 2])
+def test_near_duplicates_match_all_pairs(spark, monkeypatch, block_rows):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", block_rows)
+    monkeypatch.setattr(near_duplicates, "WORTHWHILE", 1.0)  # one round of pivots, the rest in blocks
     rows = _near_copies(3)
     sets = {}
     for i, text, *_ in rows:
