@@ -133,19 +133,17 @@ def _confirm(similarity: float, size: int):
     return run
 
 
-def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
-    """Smallest id (``component``) reachable from every node ``id`` over ``links`` (a, b).
+def components(links: DataFrame) -> DataFrame:
+    """Smallest id (``component``) reachable from every ``id`` that has a link, over ``links`` (a, b).
 
     Labels spread along links and then jump to the label of their label, so
     long chains take few rounds. Each round is cut off by a checkpoint.
     """
-    labels = nodes.select("id", F.col("id").alias("component"))
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
     both = both.checkpoint()
-    if both.isEmpty():
-        return labels
-    linked = both.select(F.col("a").alias("id")).distinct().withColumn("component", F.col("id")).checkpoint()
-    while True:
+    linked = both.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("near"))
+    linked = linked.select("id", F.least("id", "near").alias("component")).checkpoint()
+    while not linked.isEmpty():
         near = (
             both.join(linked.select(F.col("id").alias("b"), "component"), "b")
             .groupBy(F.col("a").alias("id"))
@@ -154,11 +152,22 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
         spread = linked.join(near, "id").select("id", F.least("component", "near").alias("next"), "component")
         jump = spread.select(F.col("id").alias("next"), F.col("next").alias("further"))
         moved = spread.join(jump, "next").select("id", F.least("next", "further").alias("next"), "component").checkpoint()
-        changed = not moved.where("next < component").isEmpty()
         linked = moved.select("id", F.col("next").alias("component"))
-        if not changed:
+        if moved.where("next < component").isEmpty():
             break
-    return labels.drop("component").join(linked, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
+    return linked
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups`` (id, component) after ``links`` (a, b) have joined some of them.
+
+    Only links between two groups count, once for each two groups.
+    """
+    of_a, of_b = (groups.select(F.col("id").alias(end), F.col("component").alias(f"group_{end}")) for end in "ab")
+    between = links.join(of_a, "a").join(of_b, "b").where("group_a != group_b")
+    joined = components(between.select(F.col("group_a").alias("a"), F.col("group_b").alias("b")))
+    joined = joined.select(F.col("id").alias("component"), F.col("component").alias("smallest"))
+    return groups.join(joined, "component", "left").select("id", F.coalesce("smallest", "component").alias("component"))
 
 
 def _xor_limit(similarity: float) -> float:
@@ -209,7 +218,6 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     sketches = distinct.select("id", "sketch", "n_shingles", keys).join(central, "id").checkpoint()
     nodes = sketches.select("id")
     texts = rows.join(nodes, "id", "left_semi").dropDuplicates(["id"])
-    links = nodes.select(F.col("id").alias("a"), F.col("id").alias("b")).limit(0)
     groups = nodes.withColumn("component", F.col("id"))
 
     while True:
@@ -232,14 +240,14 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
         found = _links(_close(pairs, sketches, similarity), texts, similarity, size).checkpoint()
         compared, linked = pairs.count(), found.count()
         if linked:
-            links = links.unionByName(found)
-            groups = components(nodes, links)
+            groups = _merged(groups, found).checkpoint()
         if linked <= WORTHWHILE * compared:
             break
 
     rest = _links_across_groups(buckets, groups, sketches, texts, similarity, size)
-    labels = components(worded.select("id").distinct(), links.unionByName(rest).unionByName(same))
-    labels = labels.withColumnRenamed("component", "linked")
+    every = worded.select("id").distinct().join(groups.withColumnRenamed("component", "known"), "id", "left")
+    every = every.select("id", F.coalesce("known", "id").alias("component")).checkpoint()
+    labels = _merged(every, rest.unionByName(same)).withColumnRenamed("component", "linked")
     return described.select("id", "n_shingles").join(labels, "id", "left").select(
         F.col("id").alias(id), "n_shingles", F.coalesce("linked", "id").alias("component")
     )
