@@ -450,8 +450,9 @@ def stale_price_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def calendar_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each symbol's close carried forward to every calendar day."""
-    return bars.calendar_closes(Layers(spark, data_dir).silver_prices)
+    """Each symbol's close carried forward to every calendar day up to the latest bar, with a close or not."""
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
+    return bars.calendar_closes(layers.silver_prices, layers.bronze_prices.select(F.max("date")).scalar())
 
 
 # --- runs and audit -------------------------------------------------------------
