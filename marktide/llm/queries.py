@@ -130,7 +130,7 @@ def document_lm_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much more each document resembles documents labelled as good than all others."""
     documents = _read(spark, data_dir, "documents").select("doc_id", "text")
     good = _read(spark, data_dir, "labels").where("quality = 1").select("doc_id").distinct().withColumn("target", F.lit(True))
-    model = lm_scoring.fit(documents.join(good, "doc_id", "left"))
+    model = lm_scoring.fit(documents.join(good.hint("shuffle_hash"), "doc_id", "left"))
     return lm_scoring.score(documents, model).select("doc_id", "lm.*")
 
 

@@ -5,8 +5,10 @@ All texts, labels and markup are made up for the tests.
 
 from __future__ import annotations
 
+import math
 import random
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -176,6 +178,41 @@ def test_target_like_documents_have_a_lower_difference(spark):
     assert found[900].difference == found[901].difference == 0.0
 
 
+def _brute_force_losses(rows: list[tuple], text: str) -> list[float]:
+    """Mean loss per byte under the target and the background model, from counts in dictionaries."""
+    padded = lambda t: b"\0" * lm_scoring.ORDER + (t or "").encode()
+    found = []
+    for side in (True, False):
+        counts: Counter = Counter()
+        for _, other, target in rows:
+            if bool(target) == side:
+                data = padded(other)
+                counts.update(data[end - n : end] for end in range(lm_scoring.ORDER, len(data) + 1) for n in range(5))
+        data, total = padded(text), 0.0
+        for end in range(lm_scoring.ORDER + 1, len(data) + 1):
+            chance = 1 / 256
+            for n in range(1, lm_scoring.ORDER + 1):
+                gram = data[end - n : end]
+                chance = (counts[gram] + lm_scoring.BACKOFF * chance) / (counts[gram[:-1]] + lm_scoring.BACKOFF)
+            total -= math.log2(chance)
+        found.append(total / max(1, len((text or "").encode())))
+    return found
+
+
+@pytest.mark.parametrize("block_bytes", [100, 1 << 20])
+def test_language_model_losses_match_brute_force(spark, monkeypatch, block_bytes):
+    monkeypatch.setattr(lm_scoring, "BLOCK_BYTES", block_bytes)
+    texts = [None, "", "a", "aaaa", "the cat", "the cat sat", "Zoë ate 漢字", "the cat", "x\0\0y", "on the mat " * 30]
+    rows = [(i, text, [True, False, None][i % 3]) for i, text in enumerate(texts)]
+    frame = spark.createDataFrame([*rows, rows[4]], "block long, text string, row boolean")
+    found = lm_scoring.score(frame, lm_scoring.fit(frame, target="row")).collect()
+    assert len(found) == len(rows) + 1
+    for r in found:
+        assert [r.lm.target_loss, r.lm.background_loss] == pytest.approx(_brute_force_losses([*rows, rows[4]], r.text))
+        assert r.lm.n_tokens == len((r.text or "").encode())
+    assert lm_scoring.score(frame.limit(0), lm_scoring.fit(frame.limit(0), target="row")).count() == 0
+
+
 def test_quality_of_unlabelled_documents(spark):
     rng = random.Random(9)
     rows = []
