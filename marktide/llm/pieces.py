@@ -23,8 +23,8 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marktide.llm.words import mix, slices
@@ -33,6 +33,8 @@ SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct parts that a Python worker remembers before it starts afresh.
 REMEMBERED = 200_000
+#: Token ids that are decoded together.
+DECODED_IDS = 1 << 19
 #: Parts of more characters are searched one by one.
 LONG_PART = 40
 
@@ -156,7 +158,7 @@ class Lattices:
         self.longest = vocabulary.longest
         keys, ids, scores = [], [], []
         for text, (i, score) in vocabulary.pieces.items():
-            keys.append(self._keys(np.array([[ord(c) for c in text]], np.uint64))[0, -1])
+            keys.append([*self._keys(np.array([[ord(c)] for c in text], np.uint64))][-1][0])
             ids.append(i)
             scores.append(score)
         order = np.argsort(np.array(keys, np.uint64))
@@ -164,18 +166,29 @@ class Lattices:
         if (self.keys[1:] == self.keys[:-1]).any():
             raise ValueError("two pieces have the same hash")
         self.ids, self.scores = np.array(ids, np.int32)[order], np.array(scores)[order]
-        self.maybe = np.zeros(1 << 20, bool)
-        self.maybe[self.keys >> np.uint64(44)] = True
+        # the first piece of each prefix of 20 bits, and the most pieces that share one
+        prefixes = self.keys >> np.uint64(44)
+        self.first = np.searchsorted(prefixes, np.arange((1 << 20) + 1, dtype=np.uint64)).astype(np.int32)
+        self.most = int(np.diff(self.first).max())
+
+    def _find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Which of the keys belong to pieces, and the places of these."""
+        prefix = (keys >> np.uint64(44)).astype(np.int64)
+        at = self.first[prefix]
+        rows = np.flatnonzero(at < self.first[prefix + 1])
+        at, keys = at[rows], keys[rows]
+        for _ in range(self.most - 1):
+            at = np.minimum(at + (self.keys[at] < keys), len(self.keys) - 1)
+        known = self.keys[at] == keys
+        return rows[known], at[known]
 
     @staticmethod
-    def _keys(codes: np.ndarray) -> np.ndarray:
-        """Hash of each row's text up to each character."""
-        sums = np.zeros(len(codes), np.uint64)
-        keys = np.empty(codes.shape, np.uint64)
-        for at in range(codes.shape[1]):
-            sums = mix(sums * np.uint64(0x100000001B3) + codes[:, at] + np.uint64(1))
-            keys[:, at] = sums
-        return keys
+    def _keys(codes: np.ndarray) -> Iterator[np.ndarray]:
+        """Hashes of the texts up to each character; ``codes`` has a row per character position."""
+        sums = np.zeros(codes.shape[1], np.uint64)
+        for characters in codes:
+            sums = mix(sums * np.uint64(0x100000001B3) + characters + np.uint64(1))
+            yield sums
 
     def solve(self, parts: list[str]) -> list[tuple[bytes, float, float] | None]:
         """Token ids as bytes, score, and how much worse the next segmentation is.
@@ -184,53 +197,53 @@ class Lattices:
         path leaves the best one by some edge, so its score is the best sum of
         a forward score, an edge off the best path, and a backward score.
         """
-        size = max(map(len, parts))
+        size, count = max(map(len, parts)), len(parts)
         text = np.array([part.ljust(size, "\0") for part in parts])
-        codes = text.view(np.uint32).reshape(len(parts), size).astype(np.uint64)
+        codes = np.ascontiguousarray(text.view(np.uint32).reshape(count, size).T).astype(np.uint64)
         lengths = np.array([len(part) for part in parts])
-        rows = np.arange(len(parts))
-        ahead = np.full((len(parts), size + 1), -np.inf)
-        ahead[:, 0] = 0.0
-        into = np.zeros((len(parts), size + 1), np.int32)
-        token = np.zeros((len(parts), size + 1), np.int32)
+        rows = np.arange(count)
+        # a row per position, a column per part
+        ahead = np.full((size + 1, count), -np.inf)
+        ahead[0] = 0.0
+        into = np.zeros((size + 1, count), np.int32)
+        token = np.zeros((size + 1, count), np.int32)
         edges = []
         for start in range(size):
-            keys = self._keys(codes[:, start : start + self.longest])
-            for length in range(1, keys.shape[1] + 1):
-                key = keys[:, length - 1]
-                live = np.flatnonzero(self.maybe[key >> np.uint64(44)] & (lengths >= start + length))
-                at = np.minimum(np.searchsorted(self.keys, key[live]), len(self.keys) - 1)
-                known = self.keys[at] == key[live]
-                live, at = live[known], at[known]
-                score, end = self.scores[at], start + length
-                edges.append((start, end, live, score))
-                total = ahead[live, start] + score
-                better = total > ahead[live, end]
-                live, at = live[better], at[better]
-                ahead[live, end], into[live, end], token[live, end] = total[better], start, self.ids[at]
-        behind = np.full((len(parts), size + 1), -np.inf)
-        behind[rows, lengths] = 0.0
-        on_path = np.full((len(parts), size + 1), -1, np.int32)
+            for end, keys in enumerate(self._keys(codes[start : start + self.longest]), start + 1):
+                live, at = self._find(keys)
+                if not len(live):
+                    continue
+                score, ids = np.full(count, -np.inf), np.zeros(count, np.int32)
+                score[live], ids[live] = self.scores[at], self.ids[at]
+                score[lengths < end] = -np.inf
+                edges.append((start, end, score))
+                total = ahead[start] + score
+                better = total > ahead[end]
+                np.copyto(ahead[end], total, where=better)
+                np.copyto(into[end], start, where=better)
+                np.copyto(token[end], ids, where=better)
+        behind = np.full((size + 1, count), -np.inf)
+        behind[lengths, rows] = 0.0
+        on_path = np.full((size + 1, count), -1, np.int32)
         position = lengths.copy()
         while position.any():
             moving = np.flatnonzero(position)
-            on_path[moving, position[moving]] = into[moving, position[moving]]
-            position[moving] = into[moving, position[moving]]
-        best, second = ahead[rows, lengths], np.full(len(parts), -np.inf)
-        for start, end, live, score in reversed(edges):
-            total = score + behind[live, end]
-            behind[live, start] = np.maximum(behind[live, start], total)
-            off = live[on_path[live, end] != start]
-            value = (ahead[live, start] + total)[on_path[live, end] != start]
-            second[off] = np.maximum(second[off], value)
+            at = position[moving]
+            on_path[at, moving] = position[moving] = into[at, moving]
+        best, second = ahead[lengths, rows], np.full(count, -np.inf)
+        for start, end, score in reversed(edges):
+            total = score + behind[end]
+            np.maximum(behind[start], total, out=behind[start])
+            np.maximum(second, ahead[start] + total, out=second, where=on_path[end] != start)
+        on_path, token = on_path.T, token.T
         kept = on_path >= 0
         bounds = np.concatenate([[0], np.cumsum(kept.sum(axis=1))])
         ids = token[kept]
         reached = best > -np.inf
-        losses = np.subtract(best, second, where=reached, out=np.full(len(parts), np.inf))
+        losses = np.subtract(best, second, where=reached, out=np.full(count, np.inf))
         return [
             (ids[bounds[i] : bounds[i + 1]].tobytes(), float(best[i]), float(losses[i])) if reached[i] else None
-            for i in range(len(parts))
+            for i in range(count)
         ]
 
 
@@ -291,15 +304,33 @@ class Encoder:
         return found
 
 
-def decode_ids(ids: np.ndarray, spelling: list[bytes]) -> str:
-    """The text of token ids; ``spelling`` holds the bytes of every id."""
-    return b"".join([spelling[i] for i in ids]).decode("utf-8", "surrogatepass")[1:]
+class Spelling(NamedTuple):
+    """The bytes of all token ids in a row, and where those of each id begin."""
 
+    data: np.ndarray
+    bounds: np.ndarray
 
-def _spelling(vocabulary: Vocabulary) -> list[bytes]:
+
+def spelling(vocabulary: Vocabulary) -> Spelling:
     by_id = {i: text.encode() for text, (i, _) in vocabulary.pieces.items()}
     by_id |= {i: bytes([b]) for b, i in enumerate(vocabulary.bytes)}
-    return [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+    words = [by_id.get(i, b"") for i in range(max(by_id) + 1)]
+    return Spelling(np.frombuffer(b"".join(words), np.uint8), np.cumsum([0, *map(len, words)]))
+
+
+def decode_ids(column: pa.ListArray, spelled: Spelling) -> pa.StringArray:
+    """The texts of lists of token ids, without the space that encoding puts before each; null for null."""
+    bounds = np.concatenate([[0], np.cumsum(column.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))])
+    ids = column.flatten().to_numpy()
+    sizes = spelled.bounds[ids + 1] - spelled.bounds[ids]
+    ends = np.concatenate([[0], np.cumsum(sizes)])
+    data = spelled.data[np.repeat(spelled.bounds[ids] - ends[:-1], sizes) + np.arange(ends[-1])]
+    starts = ends[bounds]
+    worded = np.diff(starts) > 0
+    data = np.delete(data, starts[:-1][worded])
+    offsets = (starts - np.concatenate([[0], np.cumsum(worded)])).astype(np.int32)
+    texts = pa.Array.from_buffers(pa.binary(), len(column), [None, pa.py_buffer(offsets), pa.py_buffer(data)])
+    return pc.if_else(column.is_valid(), texts.cast(pa.string()), None)
 
 
 def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "text", into: str = "encoded") -> DataFrame:
@@ -335,11 +366,25 @@ def _arrow_type() -> pa.StructType:
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "ids", into: str = "text") -> DataFrame:
-    """Add the column ``into`` with the text of the token ids; null ids give null."""
-    shared = tokens.sparkSession.sparkContext.broadcast(_spelling(vocabulary))
+    """Add the column ``into`` with the text of the token ids; null ids give null.
 
-    @F.udf(T.StringType(), useArrow=True)
-    def text_of(tokens_of_text):
-        return None if tokens_of_text is None else decode_ids(tokens_of_text, shared.value)
+    Every row is kept with all its columns; a column already called ``into`` is
+    replaced.
+    """
+    tokens = tokens.drop(into)
+    shared = tokens.sparkSession.sparkContext.broadcast(spelling(vocabulary))
 
-    return tokens.withColumn(into, text_of(ids))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            lengths = batch.column(ids).value_lengths().fill_null(0).to_numpy(zero_copy_only=False)
+            ends, row = np.cumsum(lengths, dtype=np.int64), 0
+            while row < len(batch):
+                before = ends[row] - lengths[row]
+                end = max(row + 1, int(np.searchsorted(ends, before + DECODED_IDS, "right")))
+                rows = batch.slice(row, end - row)
+                yield pa.RecordBatch.from_arrays(
+                    [*rows.columns, decode_ids(rows.column(ids), shared.value)], [*rows.schema.names, into]
+                )
+                row = end
+
+    return tokens.mapInArrow(run, T.StructType([*tokens.schema.fields, T.StructField(into, T.StringType())]))

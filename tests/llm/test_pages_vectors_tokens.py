@@ -8,6 +8,7 @@ import os
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from marktide.llm import language_id, main_text, pieces, vector_search
@@ -107,7 +108,7 @@ def test_n_best_segmentations_are_the_best_of_all(text):
         changed = ids.tolist()
         for change in sorted(other["changes"], key=lambda x: -x["at"]):
             changed[change["at"] : change["at"] + change["length"]] = change["ids"]
-        assert pieces.decode_ids(changed, pieces._spelling(vocabulary)) == text
+        assert pieces.decode_ids(pa.array([changed], pa.list_(pa.int32())), pieces.spelling(vocabulary)).to_pylist() == [text]
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR has no SentencePiece model")
