@@ -212,8 +212,8 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
 
     buckets = distinct.select("id", F.explode("bands").alias("band"))
     shared = buckets.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-    buckets = buckets.join(shared, "band").checkpoint()
-    central = buckets.groupBy("id").agg(F.sum("n").alias("central"))
+    # a row per document holds its shared bands (BANDS at most), which take far less room than a row for each
+    central = buckets.join(shared, "band").groupBy("id").agg(F.sum("n").alias("central"), F.collect_list("band").alias("shared"))
     keys = F.transform("bands", lambda band: F.shiftright(band, 32).cast("int")).alias("keys")
     sketches = distinct.select("id", "sketch", "n_shingles", keys).join(central, "id").checkpoint()
     nodes = sketches.select("id")
@@ -221,10 +221,9 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     groups = nodes.withColumn("component", F.col("id"))
 
     while True:
+        in_buckets = _buckets(sketches, groups)
         pivots = (
-            buckets.join(groups, "id")
-            .join(sketches.select("id", "central"), "id")
-            .groupBy("band")
+            in_buckets.groupBy("band")
             .agg(
                 F.min("component").alias("low"),
                 F.max("component").alias("high"),
@@ -233,9 +232,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
             .where("low < high")
             .select("band", F.col("pivot.id").alias("a"), F.col("pivot.component").alias("group_a"))
         )
-        pairs = (
-            buckets.join(pivots, "band").join(groups, "id").where("component != group_a").select("a", F.col("id").alias("b"))
-        )
+        pairs = in_buckets.join(pivots, "band").where("component != group_a").select("a", F.col("id").alias("b"))
         pairs = pairs.distinct().checkpoint()
         found = _links(_close(pairs, sketches, similarity), texts, similarity, size).checkpoint()
         compared, linked = pairs.count(), found.count()
@@ -244,7 +241,7 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
         if linked <= WORTHWHILE * compared:
             break
 
-    rest = _links_across_groups(buckets, groups, sketches, texts, similarity, size)
+    rest = _links_across_groups(groups, sketches, texts, similarity, size)
     every = worded.select("id").distinct().join(groups.withColumnRenamed("component", "known"), "id", "left")
     every = every.select("id", F.coalesce("known", "id").alias("component")).checkpoint()
     labels = _merged(every, rest.unionByName(same)).withColumnRenamed("component", "linked")
@@ -253,16 +250,21 @@ def near_duplicates(documents: DataFrame, similarity: float = 0.8, size: int = 5
     )
 
 
+def _buckets(sketches: DataFrame, groups: DataFrame) -> DataFrame:
+    """A row for each shared band of each document, with the document's group as it is now."""
+    return sketches.join(groups, "id").select("id", "component", "central", "n_shingles", F.explode("shared").alias("band"))
+
+
 def _blocks(rows: Column, shingles: Column) -> Column:
     return F.greatest(F.ceil(rows / BLOCK_ROWS), F.ceil(shingles / BLOCK_SHINGLES))
 
 
 def _links_across_groups(
-    buckets: DataFrame, groups: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float, size: int
+    groups: DataFrame, sketches: DataFrame, texts: DataFrame, similarity: float, size: int
 ) -> DataFrame:
     """Links (a, b) between documents of a bucket in different groups; one of them is outside the largest group."""
     kind = texts.schema["id"].dataType.simpleString()
-    state = buckets.join(groups, "id").join(sketches.select("id", "n_shingles"), "id")
+    state = _buckets(sketches, groups)
     sizes = state.groupBy("band", "component").agg(F.count("*").alias("size"), F.sum("n_shingles").alias("weight"))
     contended = (
         sizes.groupBy("band")
