@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from marktide.llm import (
     decontamination,
+    importance,
     language_id,
     line_dedup,
     lm_scoring,
@@ -16,6 +17,7 @@ from marktide.llm import (
     near_duplicates,
     pieces,
     quality,
+    token_counts,
     toxicity,
     vector_search,
 )
@@ -83,6 +85,27 @@ def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return pieces.decode(tokens, vocabulary, into="decoded")
 
 
+def byte_tokenizer() -> str:
+    """Path of the byte-level BPE tokenizer, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def document_token_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes and tokens each document has, and whether it exceeds a context of 512 tokens."""
+    documents = _read(spark, data_dir, "documents").select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), "text"
+    )
+    counted = token_counts.count_tokens(documents, byte_tokenizer())
+    return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > 512).alias("over_limit"))
+
+
+def resampled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and its rank among the quarter drawn by it."""
+    documents = _read(spark, data_dir, "documents").select("doc_id", "text")
+    drawn = importance.resample(documents, _read(spark, data_dir, "benchmark").select("text"), percent=25)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near duplicates by two-word shingles, and whether it stands for the group."""
     found = near_duplicates.near_duplicates(_read(spark, data_dir, "documents"), size=2)
