@@ -45,12 +45,8 @@ def widespread_lines(documents: DataFrame, min_sites: int, text: str = "text", s
         .persist()
     )
     near = spread.where(F.col("sites") < min_sites * NEAR).select("line")
-    exact = (
-        lines.join(near, "line", "left_semi")
-        .groupBy("line")
-        .agg(F.count_distinct("site").alias("sites"))
-        .where(F.col("sites") >= min_sites)
-    )
+    # each site once, so that a line on many pages of few sites stays a few rows
+    exact = lines.distinct().join(near, "line", "left_semi").groupBy("line").count().where(F.col("count") >= min_sites)
     return spread.where(F.col("sites") >= min_sites * NEAR).select("line").unionByName(exact.select("line"))
 
 
@@ -60,9 +56,8 @@ def remove_boilerplate(
     """Cut the lines that stand on at least ``min_sites`` sites out of every text.
 
     All rows and columns stay; ``removed`` is added (or replaced) with the
-    number of lines cut. A text of which such lines make up more than half is a
-    copied document rather than a page with boilerplate, and is left whole for
-    near-duplicate removal. Null and empty texts stay as they are.
+    number of lines cut. A text that consists of such lines alone becomes empty.
+    Null and empty texts stay as they are; repeated rows are treated alike.
     """
     documents = documents.drop(removed)
     common = widespread_lines(documents, min_sites, text, site)
@@ -70,19 +65,16 @@ def remove_boilerplate(
     text_key = F.struct(F.xxhash64(text), F.crc32(F.col(text).cast("binary")))
     keys = F.array_compact(F.array_distinct(F.transform(_lines(F.col(text)), _line_key)))
     hits = (
-        documents.select(text_key.alias("_text"), F.explode(keys).alias("line"))
+        documents.select(text_key.alias("key"), F.explode(keys).alias("line"))
         .join(common, "line", "left_semi")
-        .groupBy("_text")
-        .agg(F.collect_set("line").alias("_common"))
-    )
-    joined = documents.withColumn("_text", text_key).join(hits, "_text", "left")
-    kept = F.filter(
-        _lines(F.col(text)), lambda x: ~F.coalesce(F.array_contains("_common", _line_key(x)), F.lit(False))
-    )
-    rest = F.array_join(kept, "\n")
-    cut = F.col("_common").isNotNull() & (F.length(rest) * 2 >= F.length(text))
-    lost = F.when(cut, F.size(_lines(F.col(text))) - F.size(kept)).otherwise(0)
-    return joined.select(
-        *(F.when(cut, rest).otherwise(F.col(text)).alias(text) if c == text else joined[c] for c in documents.columns),
-        lost.cast("int").alias(removed),
+        .groupBy("key")
+        .agg(F.collect_set("line").alias("common"))
     )
+    joined = documents.select(F.struct("*").alias("row"), text_key.alias("key")).join(hits, "key", "left")
+    lines = _lines(F.col("row")[text])
+    kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("common", _line_key(x)), F.lit(False)))
+    cut = F.col("common").isNotNull()
+    rest = F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("row")[text])
+    columns = [(rest if c == text else F.col("row")[c]).alias(c) for c in documents.columns]
+    lost = F.when(cut, F.size(lines) - F.size(kept)).otherwise(0).cast("int")
+    return joined.select(F.struct(*columns, lost.alias(removed)).alias("row")).select("row.*")

@@ -3,9 +3,9 @@
 Markup is stripped and every block element becomes a line. The article lies
 where the text length summed over a sliding window of lines surges and ends
 where it dives. Parts whose element or class says that they are menus, adverts,
-forms, notices or comments carry no text. If the surge lies inside an article
-or main element, the whole of that element is kept: its short headings and last
-lines belong to the text.
+forms, notices or comments carry no text. Where the text between surge and dive
+lies in article or main elements, these settle the edges: their short headings
+and last lines belong to the text.
 """
 
 from __future__ import annotations
@@ -40,22 +40,47 @@ RAW = frozenset("script style textarea title noscript iframe xmp".split())
 #: Elements that hold an article.
 ARTICLES = frozenset(("article", "main"))
 
-#: Words in class, id or role that mark parts which are not article text.
+#: Words in class, id or role of page parts around the article. Outside articles, one in a compound name is enough.
+AROUND = re.compile(
+    r"banner|breadcrumbs?|captcha|complementary|consent|contentinfo|cookies?|footer|gdpr|header|masthead|menu|modal|nav|navbar|"
+    r"navigation|newsletter|popup|sidebar|signup|subscribe|toolbar|widget",
+    re.I,
+)
+#: Words that also occur in names of article parts: all words of the name must be of these kinds.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|captcha|comments?|complementary|consent|contentinfo|cookies?|disqus|"
-    r"footer|gdpr|header|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|popup|promo\w*|related|replies|responses|"
-    r"search|share|sharing|sidebar|signup|social|sponsor\w*|subscribe|toolbar|widget)(?=$|[\s_-])",
+    r"ads?|advert\w*|comments?|disqus|notice|promo\w*|related|replies|responses|search|share|sharing|social|sponsor\w*", re.I
+)
+#: Words that say nothing about what a part holds.
+NEUTRAL = re.compile(
+    r"area|articles?|bar|block|bottom|box|buttons?|container|content|form|icons?|inner|items?|left|links?|list|main|outer|page|"
+    r"panel|posts?|right|section|site|slot|thread|top|unit|wrap|wrapper|\w?\d\w*",
     re.I,
 )
-TAG = re.compile(r"<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*(?:\"|$)|'[^']*(?:'|$))*)(?:>|$))", re.S)
+#: A quote opens a value only behind an equals sign.
+TAG = re.compile(
+    r"""<(?:!--.*?(?:-->|$)|[!?][^>]*(?:>|$)|(/?)([a-zA-Z][^\s/>]*)((?:=\s*"[^"]*"?|=\s*'[^']*'?|[^>])*+)(?:>|$))""", re.S
+)
 NAMED = re.compile(r"""(?:^|\s)(class|id|role|hidden|aria-hidden|style)\s*(?:=\s*("[^"]*"|'[^']*'|[^\s"'>]+))?""", re.I)
 SPACES = re.compile(r"\s+")
 
 
-def _unwanted(name: str, attributes: str) -> bool:
+def _names_other_part(value: str, in_article: bool) -> bool:
+    """Whether a class, id or role names a part that is not article text."""
+    for name in value.split():
+        words = [word for word in re.split(r"[_-]+", name) if word]
+        around = [bool(AROUND.fullmatch(word)) for word in words]
+        marked = [a or bool(MARKS.fullmatch(word)) for a, word in zip(around, words)]
+        if any(around) and not in_article:
+            return True
+        if any(marked) and all(m or NEUTRAL.fullmatch(word) for m, word in zip(marked, words)):
+            return True
+    return False
+
+
+def _unwanted(name: str, attributes: str, in_article: bool) -> bool:
     if name in DROPPED:
         return True
-    if not attributes or name in ("html", "body", *ARTICLES):
+    if not attributes or name in ("html", "body", "main"):
         return False
     for key, value in NAMED.findall(attributes):
         key, value = key.lower(), value.strip("\"'")
@@ -64,7 +89,7 @@ def _unwanted(name: str, attributes: str) -> bool:
         if key == "style":
             if re.search(r"display\s*:\s*none", value, re.I):
                 return True
-        elif MARKS.search(value):
+        elif _names_other_part(value, in_article or name == "article"):
             return True
     return False
 
@@ -115,7 +140,7 @@ def lines_of(html: str) -> list[tuple[str, int]]:
             continue
         if name in BLOCKS and open_ and open_[-1][0] == "p":
             dropped -= open_.pop()[1]
-        unwanted = _unwanted(name, attributes)
+        unwanted = _unwanted(name, attributes, depth > 0)
         # a header inside an article holds its title
         if name == "header" and depth and not dropped:
             unwanted = False
@@ -141,11 +166,6 @@ def main_text(html: str | None) -> str:
         return ""
     lengths = np.array([len(text) for text, _ in lines])
     sums = np.convolve(lengths, np.ones(WINDOW, np.int64))[WINDOW - 1 :]  # from each line on
-    inside = np.array([article for _, article in lines])
-    if inside.any():
-        # the article element with the most text; comments may be articles too, but come after
-        longest = int(np.argmax(np.bincount(inside, lengths)[1:])) + 1
-        return "\n".join(text for text, article in lines if article == longest)
     surges = np.flatnonzero(sums >= min(SURGE, sums.max()))
     # stretches between a surge and the following dive; the one with the most text is the article
     stretches = np.split(surges, np.flatnonzero(np.diff(surges) > WINDOW) + 1)
@@ -153,14 +173,20 @@ def main_text(html: str | None) -> str:
     # the window sees a surge before its line comes
     while start < end - 1 and lengths[start] * 2 < SURGE:
         start += 1
-    return "\n".join(text for text, _ in lines[start:end])
+    inside = np.array([article for _, article in lines])
+    if lengths[start:end][inside[start:end] > 0].sum() * 2 < lengths[start:end].sum():
+        return "\n".join(text for text, _ in lines[start:end])
+    # the text lies in article elements: those in which it surges are whole
+    whole = set(inside[surges].tolist()) | set(inside[start:end].tolist())
+    return "\n".join(text for text, article in lines if article and article in whole)
 
 
 def extract(pages: DataFrame, html: str = "html", into: str = "text") -> DataFrame:
     """Add ``into`` with the main text of each page.
 
     All rows and columns stay; a column already called ``into`` is replaced. A
-    null or empty page has the text ''.
+    null or empty page has the text ''. Broken markup is read as browsers do: an
+    open tag or quote reaches to the end of the page.
     """
     pages = pages.drop(into) if into != html else pages
     kept = [c for c in pages.columns if c != into]

@@ -282,11 +282,16 @@ class Encoder:
             score = math.fsum(scores)
             yield np.frombuffer(b"".join(ids), np.int32), score, self._alternatives(of_text, ids, losses, score)
 
+    def _ways(self, unit: str, best: bytes) -> list[tuple[float, list[int]]]:
+        """The n best segmentations of a part; of several best ones, that already chosen comes first."""
+        ways, chosen = segmentations(unit, self.vocabulary, self.n), np.frombuffer(best, np.int32).tolist()
+        return [(ways[0][0], chosen), *[way for way in ways if way[1] != chosen][: self.n - 1]]
+
     def _alternatives(self, units: list[str], ids: tuple[bytes, ...], losses: tuple[float, ...], score: float) -> list[dict]:
         """Only the n - 1 parts that lose least by a change can differ in the n best."""
         nearest = heapq.nsmallest(self.n - 1, range(len(losses)), key=losses.__getitem__)
         chosen: list[tuple[float, tuple[tuple[int, int], ...]]] = [(0.0, ())]
-        paths = {at: segmentations(units[at], self.vocabulary, self.n) for at in nearest if losses[at] < math.inf}
+        paths = {at: self._ways(units[at], ids[at]) for at in nearest if losses[at] < math.inf}
         for at, ways in sorted(paths.items()):
             longer = [
                 (loss + ways[0][0] - way[0], changes + (((at, k),) if k else ()))
@@ -337,7 +342,8 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
     """Add the column ``into`` (see ENCODED) with the n best segmentations of each text.
 
     Every row is kept with all its columns; a column already called ``into`` is
-    replaced. A null or empty text has no tokens and the score 0.
+    replaced. A null or empty text has no tokens and the score 0. Of runners-up
+    with equal scores any may come, but none twice.
     """
     texts = texts.drop(into)
     shared = texts.sparkSession.sparkContext.broadcast(Encoder(vocabulary, n))
@@ -345,7 +351,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
     arrow = _arrow_type()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared.value  # lives as long as the worker, and so does what it remembers
+        encoder = shared.value
         for batch in batches:
             for rows in slices(batch, text, 2 << 20):
                 found = list(encoder.encode(rows.column(text).to_pylist()))
@@ -355,6 +361,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
                 others = pa.array([others for _, _, others in found], arrow.field("alternatives").type)
                 made = pa.StructArray.from_arrays([ids.cast(arrow.field("ids").type), scores, others], fields=list(arrow))
                 yield pa.RecordBatch.from_arrays([*rows.columns, made], [*rows.schema.names, into])
+        encoder.known.clear()  # the encoder outlives the task, with its worker
 
     return texts.mapInArrow(run, schema)
 

@@ -1,9 +1,9 @@
 """Document quality by co-training two classifiers on separate views.
 
 One classifier sees only the text, the other only the document's metadata. In
-every round each scores all documents, and those it is surest about are added
-with its pseudo-labels to what the other learns from. In the end both are
-calibrated on the true labels and combined.
+every round each scores all documents and labels those it is surest about, the
+same share of either class from either view, for the other to learn from. In
+the end both are calibrated on the true labels and combined.
 
 Documents enter every round as a short row of numbers, so a round reads a small
 part of the corpus. Models are logistic regressions fitted by Newton steps,
@@ -13,6 +13,7 @@ whose sums each task returns as one small matrix.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,8 +28,10 @@ TEXT_FEATURES = (
 )
 #: Buckets of each categorical metadata column.
 HASHED = 16
-#: A pseudo-label needs at least this probability of its class.
-SURE = 0.95
+#: Share of either class that a view labels for the other in the first round; it grows by as much each round.
+SURE = 0.1
+#: All pseudo-labels together weigh this much against all true ones.
+PSEUDO_WEIGHT = 0.5
 STEPS = 8
 
 
@@ -131,8 +134,38 @@ def _sum_rows(rows: DataFrame, make) -> np.ndarray:
     return np.array([r["total"] for r in found])
 
 
-def _fit(rows: DataFrame, view: str, teacher: tuple[str, Model] | None, start: Model) -> Model:
-    """Newton steps on the labelled rows and on those that the other view's model is sure about."""
+class Teacher(NamedTuple):
+    """What one view tells the other: a document is bad up to one logit and good from another on."""
+
+    view: str
+    model: Model
+    bad: float
+    good: float
+    weight: float
+
+
+def _teach(rows: DataFrame, view: str, model: Model, share: float) -> Teacher | None:
+    """Label the surest ``share`` of either class, in the proportion of the true labels, among rows without one."""
+
+    def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(model.logits(_matrix(batch.column(view))))], ["logit"])
+
+    known = rows.agg(F.count("label").alias("all"), F.sum("label").alias("good"), F.count("*").alias("rows")).first()
+    open_rows = known["rows"] - known["all"]
+    if not open_rows or not known["good"] or known["good"] == known["all"]:
+        return None
+    good = known["good"] / known["all"]
+    ends = [share * (1 - good), 1 - share * good]
+    below, above = (
+        rows.where("label is null").mapInArrow(logits, "logit double").agg(F.percentile_approx("logit", ends, 1000)).first()[0]
+    )
+    return Teacher(view, model, below, above, min(1.0, PSEUDO_WEIGHT * known["all"] / (share * open_rows)))
+
+
+def _fit(rows: DataFrame, view: str, teacher: Teacher | None, start: Model) -> Model:
+    """Newton steps on the labelled rows and on those that the other view labels."""
     model = Model(start.mean, start.scale)
     size = len(model.weights)
 
@@ -140,11 +173,11 @@ def _fit(rows: DataFrame, view: str, teacher: tuple[str, Model] | None, start: M
         label = batch.column("label").cast(pa.float64()).fill_null(-1.0).to_numpy(zero_copy_only=False)
         weight = (label >= 0).astype(float)
         if teacher is not None:
-            chance = 1 / (1 + np.exp(-np.clip(teacher[1].logits(_matrix(batch.column(teacher[0]))), -30, 30)))
-            sure = (label < 0) & (np.maximum(chance, 1 - chance) >= SURE)
-            # pseudo-labels together never outweigh single true ones
-            label = np.where(sure, chance > 0.5, label)
-            weight = np.where(sure, 0.2, weight)
+            logit = teacher.model.logits(_matrix(batch.column(teacher.view)))
+            good, bad = logit >= teacher.good, logit <= teacher.bad
+            sure = (label < 0) & (good != bad)
+            label = np.where(sure, good, label)
+            weight = np.where(sure, teacher.weight, weight)
         return label, weight
 
     for _ in range(STEPS):
@@ -191,26 +224,36 @@ def score(
     text: str = "text",
     label: str = "label",
     into: str = "quality",
+    labels: DataFrame | None = None,
+    id: str = "doc_id",
 ) -> DataFrame:
     """Add ``into``, the probability that a document is good, and the logit of either view.
 
     ``label`` is 1 for good, 0 for bad and null for unknown documents; its
-    column is an input and is not returned, nor is the text. All rows are kept,
+    column is an input and is not returned, nor is the text. It may come in a
+    table of its own, ``labels``, with one row per ``id``: texts are then
+    measured before the join, and never shuffled. All rows are kept,
     with their other columns; null and empty texts are scored like any other. Without labels
     of both kinds every document scores the same.
     """
     added = (into, "text_logit", "metadata_logit")
     kept = [c for c in documents.columns if c not in (text, label, *added)]
+    given = F.lit(None) if labels is not None else F.col(label)
     rows = documents.select(
-        F.struct(*kept).alias("kept"), F.col(label).cast("int").alias("label"), text, _metadata_view(categories, numbers).alias("metadata_view")
+        F.struct(*kept).alias("kept"), given.cast("int").alias("label"), text, _metadata_view(categories, numbers).alias("metadata_view")
     )
-    rows = _text_view(rows, text).checkpoint()
+    rows = _text_view(rows, text)
+    if labels is not None:
+        known = labels.select(F.col(id).alias("id"), F.col(label).cast("int").alias("label"))
+        rows = rows.drop("label").join(known, F.col("kept")[id] == known["id"], "left").drop("id")
+    rows = rows.checkpoint()
     start = {view: _standard(rows, view) for view in ("text_view", "metadata_view")}
     models = {view: _fit(rows.where("label is not null"), view, None, start[view]) for view in start}
-    for _ in range(rounds):
+    for number in range(1, rounds + 1):
+        told = {view: _teach(rows, view, models[view], SURE * number) for view in start}
         models = {
-            "text_view": _fit(rows, "text_view", ("metadata_view", models["metadata_view"]), start["text_view"]),
-            "metadata_view": _fit(rows, "metadata_view", ("text_view", models["text_view"]), start["metadata_view"]),
+            "text_view": _fit(rows, "text_view", told["metadata_view"], start["text_view"]),
+            "metadata_view": _fit(rows, "metadata_view", told["text_view"], start["metadata_view"]),
         }
 
     def logits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -128,9 +128,9 @@ def benchmark_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 vectors nearest to every twentieth one, by inner product of vectors on a grid of 1/64."""
-    vectors = _read(spark, data_dir, "embeddings").select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(x.cast("double") * 64).cast("double")).alias("vector")
-    )
+    # rounding would turn NaN and infinity into numbers, so vectors that hold them go first
+    vectors = vector_search.finite(_read(spark, data_dir, "embeddings"), vector="embedding")
+    vectors = vectors.withColumn("vector", F.transform("vector", lambda x: F.floor(x * 64).cast("double")))
     found = vector_search.top_k(vectors, vectors.where("vec_id % 20 = 0"), k=20)
     return found.select("query_id", "rank", "vec_id", F.col("score").cast("long").alias("score"))
 
@@ -166,5 +166,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.max("quality").alias("label"))
     )
     documents = _read(spark, data_dir, "documents")
-    scored = quality.score(documents.join(labels, "doc_id", "left"), categories=["source", "lang"], numbers=["n_chars"])
+    scored = quality.score(documents, categories=["source", "lang"], numbers=["n_chars"], labels=labels)
     return scored.select("doc_id", F.coalesce(held_out(), F.lit(False)).alias("held_out"), "quality", "text_logit", "metadata_logit")

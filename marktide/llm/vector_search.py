@@ -110,8 +110,8 @@ def _search(k: int):
     return run
 
 
-def _finite(vectors: DataFrame, id: str, vector: str) -> DataFrame:
-    """Rows with an id and a vector of numbers only, as doubles."""
+def finite(vectors: DataFrame, id: str = "vec_id", vector: str = "vector") -> DataFrame:
+    """Rows with an id and a vector of numbers only: ``vec_id`` and ``vector``, as doubles."""
     whole = F.col(vector).isNotNull() & F.forall(
         vector, lambda x: x.isNotNull() & ~F.isnan(x.cast("double")) & (F.abs(x.cast("double")) != float("inf"))
     )
@@ -123,12 +123,12 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id", ve
     """The ``k`` vectors with the largest inner product for every query.
 
     Both tables have an id and a vector; vectors that are null, empty or hold a
-    null or non-finite number take no part. A query's own id is no result. Rows
+    null or non-finite number take no part. Only vectors as long as the query are compared with it. A query's own id is no result. Rows
     that repeat an id and vector count once. Returns ``query_id``, ``rank``
     (from 1), ``vec_id`` and ``score``; ties go to the smaller id.
     """
-    candidates = _finite(vectors, id, vector).distinct().checkpoint()
-    asked = _finite(queries, id, vector).withColumnRenamed("vec_id", "query_id").distinct().checkpoint()
+    candidates = finite(vectors, id, vector).distinct().checkpoint()
+    asked = finite(queries, id, vector).withColumnRenamed("vec_id", "query_id").distinct().checkpoint()
     shards = max(1, math.ceil(candidates.count() / SHARD_ROWS))
     blocks = max(1, math.ceil(asked.count() / BLOCK_ROWS))
     candidates = candidates.withColumn("shard", F.pmod(F.xxhash64("vec_id"), F.lit(shards)).cast("int"))
@@ -137,8 +137,9 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int, id: str = "vec_id", ve
     result = "query_id long, vec_id long, score double"
 
     def search(shard_rows: DataFrame, block_rows: DataFrame) -> DataFrame:
-        left = shard_rows.withColumn("block", every_block).groupBy("shard", "block")
-        return left.cogroup(block_rows.groupBy("shard", "block")).applyInPandas(_search(k), result)
+        keys = ["shard", "block", F.size("vector").alias("length")]
+        left = shard_rows.withColumn("block", every_block).groupBy(*keys)
+        return left.cogroup(block_rows.groupBy(*keys)).applyInPandas(_search(k), result)
 
     nothing = F.lit(float("-inf"))
     pilot = search(candidates.where("shard = 0"), asked.withColumns({"shard": F.lit(0), "floor": nothing})).checkpoint()

@@ -115,10 +115,27 @@ def test_lines_on_many_sites_are_cut(spark):
     assert len(found) == len(rows)
     assert texts[3] == (" own text number 3 that is long enough \n\nfooter 1", 1, "x")
     assert texts[90][0] is None and texts[91][0] == ""
-    assert texts[92][:2] == ("Menu", 0), "a text of nothing else stays whole"
+    assert texts[92][:2] == ("", 1)
     assert texts[93][0] == "a long line without a site"
 
 
+def test_boilerplate_equals_a_count_of_sites_per_line(spark):
+    rng = random.Random(8)
+    # copies of one text on many sites, and names that clash with the operator's own
+    rows = [(i, "\n".join(rng.choices("abcdefgh ", k=4)), f"s{rng.randrange(9)}") for i in range(60)]
+    rows += [(100 + i, "copied text\nof two lines", f"s{i % 9}") for i in range(40)]
+    sites: dict[str, set] = {}
+    for _, text, site in rows:
+        for line in text.split("\n"):
+            sites.setdefault(line.strip(), set()).add(site)
+    common = {line for line, on in sites.items() if line and len(on) >= 8}
+    frame = spark.createDataFrame(rows, "common long, text string, source string").withColumn("key", F.lit(1))
+    found = line_dedup.remove_boilerplate(frame, min_sites=8)
+    assert found.columns == ["common", "text", "source", "key", "lines_removed"]
+    expected = {i: "\n".join(x for x in text.split("\n") if x.strip() not in common) for i, text, _ in rows}
+    assert {r["common"]: r["text"] for r in found.collect()} == expected
+
+
 def _judged(seed: int, bad: str) -> list[tuple[int, str | None, int]]:
     rng = random.Random(seed)
     rows: list[tuple[int, str | None, int]] = []

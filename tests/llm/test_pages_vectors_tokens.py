@@ -11,7 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from marktide.llm import language_id, main_text, pieces, vector_search
+from marktide.llm import language_id, main_text, pieces, queries, vector_search
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -39,6 +39,31 @@ def test_pages_without_text(html):
     assert main_text.main_text(html) in ("", "<")
 
 
+STORY = "<p>A first paragraph that is long enough to be the text of a story, with a second sentence.</p>" * 2
+
+
+@pytest.mark.parametrize(
+    "part",
+    [
+        '<div class="entry-header"><h1>Title</h1></div>',
+        '<section id="share-prices"><h2>Title</h2></section>',
+        "<p title=it's>Title</p>",
+        "<p title=\"a > b\">Title</p>",
+    ],
+)
+def test_parts_of_an_article_stay(part):
+    for page in (f"<nav>Menu</nav><article>{part}{STORY}</article><footer>End</footer>", f"<article>{STORY}{part}</article>"):
+        lines = main_text.main_text(page).split("\n")
+        assert len(lines) == 3 and "Title" in (lines[0], lines[2])
+
+
+def test_all_articles_stay_but_comments_go():
+    page = f"<article><h2>One</h2>{STORY}</article><article><h2>Two</h2>{STORY}</article>"
+    page += f'<article class="comment">{STORY}</article><div class="share-buttons">Share</div>'
+    lines = main_text.main_text(page).split("\n")
+    assert len(lines) == 6 and lines[0] == "One" and lines[3] == "Two"
+
+
 def test_extraction_keeps_all_rows_and_columns(spark):
     rows = [(1, PAGE, "x"), (1, PAGE, "x"), (2, None, "y")]
     found = main_text.extract(spark.createDataFrame(rows, "page_id long, html string, text string")).collect()
@@ -82,6 +107,35 @@ def test_search_matches_a_full_scan(spark, monkeypatch, shard_rows):
         assert sorted(best) == [(rank, i, scores[i]) for rank, i in enumerate(order, 1)]
 
 
+def test_odd_vectors_take_no_part(spark, tmp_path):
+    rows = [(i, [float(i % 5), -i / 7]) for i in range(45)]
+    odd = [(100, None), (120, [math.nan, 3.0]), (140, [math.inf, 3.0]), (160, [None, 3.0]), (180, [1.0, 2.0, 3.0]), (181, [4.0, 1.0, 1.0])]
+    frame = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<float>")
+    frame.write.parquet(str(tmp_path / "embeddings.parquet"))
+    grid = {i: np.floor(np.array(v, np.float32).astype(float) * 64) for i, v in [*rows, *odd[-2:]]}
+    expected = []
+    for query in (0, 20, 40, 180):
+        others = [i for i in grid if i != query and len(grid[i]) == len(grid[query])]
+        best = sorted(others, key=lambda i: (-(grid[i] @ grid[query]), i))[:20]
+        expected += [(query, rank, i, int(grid[i] @ grid[query])) for rank, i in enumerate(best, 1)]
+    assert sorted(map(tuple, queries.nearest_vectors(spark, str(tmp_path)).collect())) == expected
+
+
+def test_tied_runners_up_differ():
+    found = {text: (256 + i, -float(len(text))) for i, text in enumerate([" ", "a", "b", " a", "ab", "ba", " ab", "bb"])}
+    vocabulary = pieces.Vocabulary(found, list(range(256)), -9.0, 3)
+    for text in ("abba", "ab ab", "bb", "ababab"):
+        every = {tuple(ids) for _, ids in _all_segmentations(f" {text}", vocabulary)}
+        ids, score, others = next(iter(pieces.Encoder(vocabulary, 4).encode([text])))
+        ways = [tuple(ids.tolist())]
+        for other in others:
+            changed = ids.tolist()
+            for change in sorted(other["changes"], key=lambda x: -x["at"]):
+                changed[change["at"] : change["at"] + change["length"]] = change["ids"]
+            ways.append(tuple(changed))
+        assert len(set(ways)) == len(ways) == min(4, len(every)) and set(ways) <= every
+
+
 def _small_vocabulary() -> pieces.Vocabulary:
     texts = [" ", "a", "b", " a", "ab", "ba", "aba", " ab", "bb"]
     found = {text: (256 + i, -1.0 - 0.37 * i) for i, text in enumerate(texts)}
