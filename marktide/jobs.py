@@ -22,6 +22,7 @@ from marktide.plans.batch import run_daily_batch as run_batch
 from marktide.plans.bronze import merge_prices, merge_trades
 from marktide.plans.bronze import load_bronze_prices as load_prices
 from marktide.plans.bronze import load_bronze_trades as load_trades
+from marktide.plans.delta import apply_arrivals
 from marktide.plans.gold import book_positions as positions_of
 from marktide.plans.gold import build_gold
 from marktide.plans.gold import daily_pnl as pnl_of
@@ -49,6 +50,8 @@ DEFAULT_RUN_DATE = "2025-01-02"
 WINDOW_END = date(2024, 6, 28)
 SENTINEL_SYMBOL = "QQXQQ.US"
 SAMPLE_SEED = 7
+#: Two runs in a row, of the last trading days.
+NIGHTLY_RUNS = (datetime(2024, 12, 31, 7, tzinfo=timezone.utc), datetime(2025, 1, 2, 7, tzinfo=timezone.utc))
 PLAIN_UPSERT_SPLIT = datetime(2024, 1, 1, tzinfo=timezone.utc)
 
 # Stages stored once by jobs whose plans read them more than once: marks read
@@ -489,6 +492,22 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("run_date", "task", "rows_in", "rows_out", "rejects", "duplicates")
 
 
+def nightly_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bring all tables from the state of one run to the next by what arrived in between; count the changes."""
+    lake = _lake(spark, "nightly")
+    files, feed = (read_input(spark, data_dir, name) for name in ("landed_files", "trade_feed"))
+    previous, now = (F.lit(at) for at in NIGHTLY_RUNS)
+    load_prices(lake, files.where(F.col("modified_at") < previous))
+    load_trades(lake, feed.where(F.col("received_at") < previous))
+    build_silver(lake)
+    build_gold(lake)
+    return apply_arrivals(
+        lake,
+        files.where((F.col("modified_at") >= previous) & (F.col("modified_at") < now)),
+        feed.where((F.col("received_at") >= previous) & (F.col("received_at") < now)),
+    )
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run's audit rows by task."""
     pin_session(spark)

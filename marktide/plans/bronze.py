@@ -14,6 +14,7 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from marktide.operators.changes import CHANGE, changed_rows, matching
 from marktide.operators.upsert import merge_by_rank
 from marktide.plans.layout import BRONZE_PRICES, BRONZE_TRADES, COLUMN_COMMENTS, TABLE_COMMENTS
 from marktide.sources.landing import LANDED_PRICE_BARS_STAGE, landed_price_bars, ticker_from_path, window_end
@@ -100,26 +101,51 @@ def _count() -> Column:
     return F.count(F.lit(1)).alias("rows")
 
 
+def apply_price_bars(lake: Lakehouse, bars: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Upsert bars into the stored bronze prices, writing only rows that change; returns the changes."""
+    stored = lake.read(BRONZE_PRICES)
+    touched = matching(stored, bars.select(*PRICE_KEYS).distinct(), PRICE_KEYS)
+    changes = changed_rows(touched, merge_prices(touched, bars, at), PRICE_KEYS, ignore=("ingested_at",))
+    return lake.apply_changes(changes, BRONZE_PRICES, PRICE_KEYS, TABLE_COMMENTS[BRONZE_PRICES])
+
+
+def apply_trade_messages(lake: Lakehouse, feed: DataFrame, at: datetime | None = None) -> DataFrame:
+    """Upsert feed messages into the stored bronze trades, writing only rows that change; returns the changes."""
+    stored = lake.read(BRONZE_TRADES)
+    touched = matching(stored, feed.select(*TRADE_KEYS).distinct(), TRADE_KEYS)
+    changes = changed_rows(touched, merge_trades(touched, feed, at), TRADE_KEYS, ignore=("ingested_at",))
+    return lake.apply_changes(changes, BRONZE_TRADES, TRADE_KEYS, TABLE_COMMENTS[BRONZE_TRADES])
+
+
+def _counted(changes: DataFrame, rows_in: int, before: int) -> LoadCounts:
+    return LoadCounts(rows_in, before + changes.where(F.col(CHANGE) == "inserted").count())
+
+
 def load_bronze_prices(lake: Lakehouse, landed_files: DataFrame, at: datetime | None = None) -> LoadCounts:
     """Parse landed files and upsert their bars into ``bronze.market_prices_raw``.
 
-    Creates the table with comments on the first load. Returns the number of
-    parsed bars and the table size afterwards, counted while writing.
+    Creates the table with comments on the first load; a later one writes only
+    the rows that it changes. Returns the number of parsed bars and the table
+    size afterwards.
     """
     require_usable_ticker(landed_files)
     bars = landed_price_bars(landed_files)
-    existing = lake.read(BRONZE_PRICES) if lake.exists(BRONZE_PRICES) else None
+    if lake.exists(BRONZE_PRICES):
+        before = lake.read(BRONZE_PRICES).count()
+        return _counted(apply_price_bars(lake, bars, at), bars.count(), before)
     seen, kept = Observation("bars_in"), Observation("prices_out")
-    merged = merge_prices(existing, bars.observe(seen, _count()), at).observe(kept, _count())
+    merged = merge_prices(None, bars.observe(seen, _count()), at).observe(kept, _count())
     lake.commit(merged, BRONZE_PRICES, TABLE_COMMENTS[BRONZE_PRICES], COLUMN_COMMENTS[BRONZE_PRICES], "upsert")
     return LoadCounts(seen.get["rows"], kept.get["rows"])
 
 
 def load_bronze_trades(lake: Lakehouse, feed: DataFrame, at: datetime | None = None) -> LoadCounts:
     """Upsert trade feed messages into ``bronze.trades_raw``."""
-    existing = lake.read(BRONZE_TRADES) if lake.exists(BRONZE_TRADES) else None
+    if lake.exists(BRONZE_TRADES):
+        before = lake.read(BRONZE_TRADES).count()
+        return _counted(apply_trade_messages(lake, feed, at), feed.count(), before)
     seen, kept = Observation("feed_in"), Observation("trades_out")
-    merged = merge_trades(existing, feed.observe(seen, _count()), at).observe(kept, _count())
+    merged = merge_trades(None, feed.observe(seen, _count()), at).observe(kept, _count())
     lake.commit(merged, BRONZE_TRADES, TABLE_COMMENTS[BRONZE_TRADES], COLUMN_COMMENTS[BRONZE_TRADES], "upsert")
     return LoadCounts(seen.get["rows"], kept.get["rows"])
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 import json
 import math
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime, timezone
 from functools import reduce
@@ -33,6 +34,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
+from marktide.operators.changes import CHANGE, matching
+from marktide.operators.dedupe import keep_first
+
 _LOG_SCHEMA = StructType(
     [
         StructField("version", LongType(), False),
@@ -84,7 +88,12 @@ class Snapshot:
     partition_by: str | None = None
     schema_json: str | None = None
     written: dict[str, int] | None = None
+    #: Folders of changes on top of ``path``, oldest first, and the columns that identify a row in them.
+    changes: tuple[str, ...] = ()
+    keys: tuple[str, ...] = ()
+
 
+_CHANGE_NO = "__change_no"
 
 # Characters Spark escapes in partition folder names.
 _ESCAPED = set('"#%\'*/:=?\\\x7f{[]^')
@@ -166,6 +175,8 @@ class Lakehouse:
                     entry.get("partition_by"),
                     entry.get("schema"),
                     entry.get("written"),
+                    tuple(entry.get("changes", ())),
+                    tuple(entry.get("keys", ())),
                 )
         self._loaded = True
 
@@ -233,7 +244,8 @@ class Lakehouse:
         if snap is None:
             raise LookupError(f"table {name} has not been written under {self.root}")
         if snap.parts is None:
-            return self.spark.read.parquet(snap.path)
+            stored = self.spark.read.parquet(snap.path)
+            return self._with_changes(name, stored, snap) if snap.changes else stored
         schema = StructType.fromJson(json.loads(snap.schema_json))
         by_folder: dict[str, list[str]] = {}
         for part, folder in snap.parts.items():
@@ -250,6 +262,15 @@ class Lakehouse:
             return self.spark.createDataFrame([], schema)
         return reduce(lambda a, b: a.unionByName(b), frames)
 
+    def _with_changes(self, name: str, stored: DataFrame, snap: Snapshot) -> DataFrame:
+        """The stored rows that no change names, and the latest change of each key unless it is a deletion."""
+        folders = [f"{self.location(name)}/{folder}" for folder in snap.changes]
+        changes = self.spark.read.parquet(*folders)
+        if len(folders) > 1:
+            changes = keep_first(changes, snap.keys, [F.desc(_CHANGE_NO)])
+        kept = matching(stored, changes, snap.keys, "left_anti")
+        return kept.unionByName(changes.where(F.col(CHANGE) != "deleted").select(*stored.columns))
+
     def partitioned_by(self, name: str) -> str | None:
         snap = self.snapshot(name)
         return snap.partition_by if snap is not None and snap.parts is not None else None
@@ -286,6 +307,29 @@ class Lakehouse:
             self._register(name, path, comment, out.schema)
         return snap
 
+    def apply_changes(self, changes: DataFrame, name: str, keys: Sequence[str], comment: str | None = None) -> DataFrame:
+        """Write only changed rows (see :mod:`marktide.operators.changes`) as the table's next version.
+
+        The stored rows stay where they are; readers lay the changes over them
+        until the next replacement or compaction folds them in. Returns the
+        changes as stored.
+        """
+        current = self.snapshot(name)
+        if current is None or current.parts is not None:
+            raise ValueError(f"{name} cannot take changes: it is missing or partitioned")
+        version = current.version + 1
+        folder = f"c{version:08d}-{uuid.uuid4().hex[:8]}"
+        path = f"{self.location(name)}/{folder}"
+        changes.withColumn(_CHANGE_NO, F.lit(version).cast("long")).write.mode("errorifexists").parquet(path)
+        folders = (*current.changes, folder)
+        base = current.path.rsplit("/", 1)[-1]
+        self._log_commit(name, version, base, "change", comment, {"changes": folders, "keys": list(keys)})
+        self._snapshots[name] = Snapshot(version, current.path, changes=folders, keys=tuple(keys))
+        if self.register:
+            # as for partitioned tables: read through the store
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return self.spark.read.parquet(path).drop(_CHANGE_NO)
+
     def _log_commit(
         self, name: str, version: int, folder: str, operation: str, comment: str | None, extra: dict | None = None
     ) -> None:
