@@ -22,6 +22,12 @@ def matching(df: DataFrame, keys: DataFrame, columns: Sequence[str], how: str =
     return df.join(other, same, how)
 
 
+def with_changes(rows: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` after ``changes`` (at most one per key, as :func:`changed_rows` returns them)."""
+    kept = matching(rows, changes, keys, "left_anti")
+    return kept.unionByName(changes.where(F.col(CHANGE) != "deleted").select(*rows.columns))
+
+
 def _same(old: Column, new: Column, numeric: bool) -> Column:
     equal = old.eqNullSafe(new)
     if not numeric:

@@ -101,24 +101,22 @@ def _count() -> Column:
     return F.count(F.lit(1)).alias("rows")
 
 
-def apply_price_bars(lake: Lakehouse, bars: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Upsert bars into the stored bronze prices, writing only rows that change; returns the changes."""
-    stored = lake.read(BRONZE_PRICES)
+def price_changes(stored: DataFrame, bars: DataFrame, at: datetime | None = None) -> DataFrame:
+    """The rows that upserting ``bars`` changes in the ``stored`` bronze prices."""
     touched = matching(stored, bars.select(*PRICE_KEYS).distinct(), PRICE_KEYS)
-    changes = changed_rows(touched, merge_prices(touched, bars, at), PRICE_KEYS, ignore=("ingested_at",))
-    return lake.apply_changes(changes, BRONZE_PRICES, PRICE_KEYS, TABLE_COMMENTS[BRONZE_PRICES])
+    return changed_rows(touched, merge_prices(touched, bars, at), PRICE_KEYS, ignore=("ingested_at",))
 
 
-def apply_trade_messages(lake: Lakehouse, feed: DataFrame, at: datetime | None = None) -> DataFrame:
-    """Upsert feed messages into the stored bronze trades, writing only rows that change; returns the changes."""
-    stored = lake.read(BRONZE_TRADES)
+def trade_changes(stored: DataFrame, feed: DataFrame, at: datetime | None = None) -> DataFrame:
+    """The rows that upserting feed messages changes in the ``stored`` bronze trades."""
     touched = matching(stored, feed.select(*TRADE_KEYS).distinct(), TRADE_KEYS)
-    changes = changed_rows(touched, merge_trades(touched, feed, at), TRADE_KEYS, ignore=("ingested_at",))
-    return lake.apply_changes(changes, BRONZE_TRADES, TRADE_KEYS, TABLE_COMMENTS[BRONZE_TRADES])
+    return changed_rows(touched, merge_trades(touched, feed, at), TRADE_KEYS, ignore=("ingested_at",))
 
 
-def _counted(changes: DataFrame, rows_in: int, before: int) -> LoadCounts:
-    return LoadCounts(rows_in, before + changes.where(F.col(CHANGE) == "inserted").count())
+def _upsert(lake: Lakehouse, name: str, keys: tuple[str, ...], stored: DataFrame, changes: DataFrame, rows_in: int) -> LoadCounts:
+    """Store the changes of a later load and count the table's rows afterwards."""
+    written = lake.apply_changes(changes, name, keys, TABLE_COMMENTS[name])
+    return LoadCounts(rows_in, stored.count() + written.where(F.col(CHANGE) == "inserted").count())
 
 
 def load_bronze_prices(lake: Lakehouse, landed_files: DataFrame, at: datetime | None = None) -> LoadCounts:
@@ -131,8 +129,8 @@ def load_bronze_prices(lake: Lakehouse, landed_files: DataFrame, at: datetime |
     require_usable_ticker(landed_files)
     bars = landed_price_bars(landed_files)
     if lake.exists(BRONZE_PRICES):
-        before = lake.read(BRONZE_PRICES).count()
-        return _counted(apply_price_bars(lake, bars, at), bars.count(), before)
+        stored = lake.read(BRONZE_PRICES)
+        return _upsert(lake, BRONZE_PRICES, PRICE_KEYS, stored, price_changes(stored, bars, at), bars.count())
     seen, kept = Observation("bars_in"), Observation("prices_out")
     merged = merge_prices(None, bars.observe(seen, _count()), at).observe(kept, _count())
     lake.commit(merged, BRONZE_PRICES, TABLE_COMMENTS[BRONZE_PRICES], COLUMN_COMMENTS[BRONZE_PRICES], "upsert")
@@ -142,8 +140,8 @@ def load_bronze_prices(lake: Lakehouse, landed_files: DataFrame, at: datetime |
 def load_bronze_trades(lake: Lakehouse, feed: DataFrame, at: datetime | None = None) -> LoadCounts:
     """Upsert trade feed messages into ``bronze.trades_raw``."""
     if lake.exists(BRONZE_TRADES):
-        before = lake.read(BRONZE_TRADES).count()
-        return _counted(apply_trade_messages(lake, feed, at), feed.count(), before)
+        stored = lake.read(BRONZE_TRADES)
+        return _upsert(lake, BRONZE_TRADES, TRADE_KEYS, stored, trade_changes(stored, feed, at), feed.count())
     seen, kept = Observation("feed_in"), Observation("trades_out")
     merged = merge_trades(None, feed.observe(seen, _count()), at).observe(kept, _count())
     lake.commit(merged, BRONZE_TRADES, TABLE_COMMENTS[BRONZE_TRADES], COLUMN_COMMENTS[BRONZE_TRADES], "upsert")

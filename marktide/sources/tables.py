@@ -34,7 +34,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
-from marktide.operators.changes import CHANGE, matching
+from marktide.operators.changes import with_changes
 from marktide.operators.dedupe import keep_first
 
 _LOG_SCHEMA = StructType(
@@ -268,8 +268,7 @@ class Lakehouse:
         changes = self.spark.read.parquet(*folders)
         if len(folders) > 1:
             changes = keep_first(changes, snap.keys, [F.desc(_CHANGE_NO)])
-        kept = matching(stored, changes, snap.keys, "left_anti")
-        return kept.unionByName(changes.where(F.col(CHANGE) != "deleted").select(*stored.columns))
+        return with_changes(stored, changes, snap.keys)
 
     def partitioned_by(self, name: str) -> str | None:
         snap = self.snapshot(name)
@@ -314,6 +313,12 @@ class Lakehouse:
         until the next replacement or compaction folds them in. Returns the
         changes as stored.
         """
+        folder = self.stage_changes(changes, name)
+        self.publish_changes(name, folder, keys, comment)
+        return self.staged_changes(name, folder)
+
+    def stage_changes(self, changes: DataFrame, name: str) -> str:
+        """Write changed rows without making them part of the table; returns their folder."""
         current = self.snapshot(name)
         if current is None or current.parts is not None:
             raise ValueError(f"{name} cannot take changes: it is missing or partitioned")
@@ -321,6 +326,15 @@ class Lakehouse:
         folder = f"c{version:08d}-{uuid.uuid4().hex[:8]}"
         path = f"{self.location(name)}/{folder}"
         changes.withColumn(_CHANGE_NO, F.lit(version).cast("long")).write.mode("errorifexists").parquet(path)
+        return folder
+
+    def staged_changes(self, name: str, folder: str) -> DataFrame:
+        return self.spark.read.parquet(f"{self.location(name)}/{folder}").drop(_CHANGE_NO)
+
+    def publish_changes(self, name: str, folder: str, keys: Sequence[str], comment: str | None = None) -> None:
+        """Make staged changes the table's next version."""
+        current = self.snapshot(name)
+        version = current.version + 1
         folders = (*current.changes, folder)
         base = current.path.rsplit("/", 1)[-1]
         self._log_commit(name, version, base, "change", comment, {"changes": folders, "keys": list(keys)})
@@ -328,7 +342,6 @@ class Lakehouse:
         if self.register:
             # as for partitioned tables: read through the store
             self.spark.sql(f"DROP TABLE IF EXISTS {name}")
-        return self.spark.read.parquet(path).drop(_CHANGE_NO)
 
     def _log_commit(
         self, name: str, version: int, folder: str, operation: str, comment: str | None, extra: dict | None = None

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from marktide.operators.changes import CHANGE, changed_rows
 from marktide.plans.bronze import load_bronze_prices, load_bronze_trades
-from marktide.plans.delta import STAMPS, apply_arrivals
+from marktide.plans.delta import KEYS, STAMPS, apply_arrivals
 from marktide.plans.gold import build_gold
 from marktide.plans.layout import DATA_TABLES
 from marktide.plans.silver import build_silver
@@ -17,16 +18,6 @@ from marktide.sources.inputs import read_input
 from marktide.sources.tables import Lakehouse
 from tests.conftest import assert_same_rows, data_dir, spark_rows
 
-KEYS = {
-    "bronze.market_prices_raw": ["ticker", "date"],
-    "bronze.trades_raw": ["trade_id", "version"],
-    "silver.market_prices": ["symbol", "date"],
-    "silver.trades_quarantine": ["trade_id", "version"],
-    "silver.trades_clean": ["trade_id"],
-    "gold.daily_pnl": ["trade_id"],
-    "gold.positions": ["book", "symbol"],
-}
-
 
 def _full(spark, files, feed) -> Lakehouse:
     lake = Lakehouse(spark, fresh_folder(spark, "test"), register=False, new=True)
@@ -86,3 +77,30 @@ def test_changes_pile_up_until_compaction(spark):
         assert sorted(map(tuple, table.collect())) == [("a", 3), ("c", 1)]
         assert table.schema["v"].metadata["comment"] == "value"
         lake.compact("bronze.t")
+
+
+def test_an_update_that_stopped_is_repeated(spark, monkeypatch):
+    files, feed = (read_input(spark, data_dir("sf0.001"), n).cache() for n in ("landed_files", "trade_feed"))
+    cut = F.lit("2024-12-16 07:00:00").cast("timestamp")
+    new = files.where(F.col("modified_at") >= cut), feed.where(F.col("received_at") >= cut)
+    lake = _full(spark, files.where(F.col("modified_at") < cut), feed.where(F.col("received_at") < cut))
+    published: list[str] = []
+
+    def stop_after_three(self, name, *rest):
+        if len(published) == 3:
+            raise InterruptedError
+        published.append(name)
+        return publish(self, name, *rest)
+
+    publish = Lakehouse.publish_changes
+    with monkeypatch.context() as patch:
+        patch.setattr(Lakehouse, "publish_changes", stop_after_three)
+        with pytest.raises(InterruptedError):
+            apply_arrivals(lake, *new)
+    assert len(published) == 3
+    reopened = Lakehouse(spark, lake.root, register=False)
+    apply_arrivals(reopened, *new)
+    target = _full(spark, files, feed)
+    for name in DATA_TABLES:
+        columns = [c for c in target.read(name).columns if c not in STAMPS]
+        assert_same_rows(spark_rows(reopened.read(name), columns), spark_rows(target.read(name), columns))
