@@ -16,9 +16,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.operators.upsert import upsert_plain
-from marktide.plans import audit, bars, estimates, intake, reports
+from marktide.plans import audit, bars, estimates, intake, intraday, lots, repair, reports, risk
 from marktide.plans.batch import backfill, month_ends
+from marktide.plans.batch import compact_tables as compact_all
 from marktide.plans.batch import run_daily_batch as run_batch
+from marktide.plans.batch import table_dictionary as dictionary_of
 from marktide.plans.bronze import merge_prices, merge_trades
 from marktide.plans.bronze import load_bronze_prices as load_prices
 from marktide.plans.bronze import load_bronze_trades as load_trades
@@ -411,6 +413,35 @@ def book_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.book_exposure(reports.position_market_value(layers.positions, layers.silver_prices))
 
 
+def repair_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantined trades that pass all rules once their text is tidied."""
+    layers = Layers(spark, data_dir, keep=TRADE_STAGES)
+    return repair.repair_quarantined_trades(layers.quarantine, layers.known, layers.clean)
+
+
+def fifo_trade_lots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Buys and sells matched first in, first out, with realised profit, and the lots still open."""
+    return lots.fifo_trade_lots(Layers(spark, data_dir, keep=("clean",)).clean)
+
+
+def intraday_marks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every clean trade marked at the latest hourly bar before it."""
+    layers = Layers(spark, data_dir)
+    return intraday.intraday_marks(layers.clean, intraday.hourly_bars(layers.input("intraday_files")))
+
+
+def daily_book_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's profit per market day, from new trades and from positions carried over."""
+    layers = Layers(spark, data_dir, keep=MARK_STAGES)
+    return risk.daily_book_pnl(layers.clean, layers.silver_prices)
+
+
+def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-day 99 % value at risk per book over the last 250 market days."""
+    layers = Layers(spark, data_dir, keep=PRICE_STAGES)
+    return risk.book_value_at_risk(layers.positions, layers.silver_prices)
+
+
 # --- bars ---------------------------------------------------------------------
 
 
@@ -492,6 +523,14 @@ def backfill_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows.select("run_date", "task", "rows_in", "rows_out", "rejects", "duplicates")
 
 
+def table_dictionary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch, compact the tables, and list what their stored descriptions say about each column."""
+    lake = _lake(spark, "dictionary")
+    run_batch(lake, read_input(spark, data_dir, "landed_files"), read_input(spark, data_dir, "trade_feed"), DEFAULT_CATALOG)
+    compact_all(lake)
+    return dictionary_of(lake)
+
+
 def nightly_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bring all tables from the state of one run to the next by what arrived in between; count the changes."""
     lake = _lake(spark, "nightly")

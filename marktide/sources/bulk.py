@@ -19,9 +19,19 @@ BULK_BAR_COLUMNS = ("source_file", "line_no", "ticker", "date", "open", "high",
 LINE_SCHEMA = "source_file string, line_no int, line string"
 
 
-def parse_bulk_lines(lines: DataFrame) -> DataFrame:
-    """Bronze bar columns from numbered bulk lines (source_file, line_no, line)."""
+#: A time of day as HHmmss; anything else is no time.
+TIME_SHAPE = r"^([01][0-9]|2[0-3])[0-5][0-9][0-5][0-9]\z"
+
+
+def parse_bulk_lines(lines: DataFrame, timed: bool = False) -> DataFrame:
+    """Bronze bar columns from numbered bulk lines (source_file, line_no, line).
+
+    With ``timed``, also the bar's ``period`` and its ``time``, NULL when invalid.
+    """
+    time = field("line", 3)
+    more = [field("line", 1).alias("period"), F.when(time.rlike(TIME_SHAPE), time).alias("time")] if timed else []
     return lines.select(
+        *more,
         "source_file",
         "line_no",
         F.upper(field("line", 0)).alias("ticker"),
@@ -34,12 +44,12 @@ def parse_bulk_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def read_bulk_bars(files: DataFrame, path: str = "path", body: str = "body") -> DataFrame:
+def read_bulk_bars(files: DataFrame, path: str = "path", body: str = "body", timed: bool = False) -> DataFrame:
     """One bar per data line of every ``.txt`` file of the dump, conformed to bronze columns."""
     txt = files.where(F.col(path).endswith(".txt")).select(
         F.col(path).alias("source_file"), F.col(body).alias("body")
     )
-    return parse_bulk_lines(data_lines(txt, keep=("source_file",)))
+    return parse_bulk_lines(data_lines(txt, keep=("source_file",)), timed)
 
 
 def read_bulk_folder(spark: SparkSession, root: str) -> DataFrame:

@@ -2,15 +2,15 @@
 
 A data folder holds one Parquet dataset per input: ``landed_files`` (price
 files as they landed, with their text), ``trade_feed`` (raw trade messages),
-``watchlist`` (requested symbols), ``bulk_files`` (bulk history dump) and
-``run_metrics`` (audit log of earlier runs).
+``watchlist`` (requested symbols), ``bulk_files`` (bulk history dump),
+``intraday_files`` (hourly bars) and ``run_metrics`` (audit log of earlier runs).
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-INPUT_NAMES = ("landed_files", "trade_feed", "watchlist", "bulk_files", "run_metrics")
+INPUT_NAMES = ("landed_files", "trade_feed", "watchlist", "bulk_files", "intraday_files", "run_metrics")
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

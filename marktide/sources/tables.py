@@ -468,6 +468,7 @@ class Lakehouse:
                 exists = False
         if not exists:
             self.spark.createDataFrame([], schema).write.mode("append").parquet(self.append_location(name))
+            self._log_commit(name, 1, "data", "create", comment)
         self._appendable.add(name)
         if self.register:
             layer = name.split(".")[0]
@@ -480,7 +481,7 @@ class Lakehouse:
     def append(self, df: DataFrame, name: str, schema: StructType) -> None:
         """Append rows to an append-only table in one write job."""
         self.ensure_append_table(name, schema)
-        df.select([F.col(f.name).cast(f.dataType) for f in schema.fields]).write.mode("append").parquet(
+        df.select([F.col(f.name).cast(f.dataType).alias(f.name, metadata=f.metadata) for f in schema.fields]).write.mode("append").parquet(
             self.append_location(name)
         )
 
@@ -535,6 +536,15 @@ class Lakehouse:
             "files_after": after["files"],
         }
 
+    def describe(self, name: str) -> list[tuple[str, str, str | None, str | None]]:
+        """Name, type, table description and own description of each column, as stored with the table."""
+        if name not in self._appendable and self.exists(name):
+            schema = self.read(name).schema
+        else:
+            schema = self.spark.read.parquet(self.append_location(name)).schema
+        comment = self._comment_of(name)
+        return [(f.name, f.dataType.simpleString(), comment, f.metadata.get("comment")) for f in schema.fields]
+
     def _comment_of(self, name: str) -> str | None:
         row = self.history(name).orderBy(F.desc("version")).select("comment").first()
         return row["comment"] if row else None
