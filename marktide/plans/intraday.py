@@ -64,12 +64,7 @@ def intraday_marks(clean: DataFrame, bars: DataFrame) -> DataFrame:
 # Marks by comparing each trade with all earlier bars of its symbol.
 INTRADAY_MARKS_SQL = gold_chain(
     f"""
-SELECT c.trade_id, c.book, c.symbol, c.trade_ts, c.price AS trade_price,
-       CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS signed_qty,
-       max(b.bar_ts) AS bar_ts, arg_max(b.close, b.bar_ts) AS bar_close,
-       (arg_max(b.close, b.bar_ts) - c.price) * CAST(CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS DOUBLE) AS pnl
-FROM clean_trades c
-LEFT JOIN (
+, hourly AS MATERIALIZED (
   SELECT symbol, bar_ts, close FROM (
     SELECT upper(f[1]) AS symbol, path, line_no, {sql_double("f[8]")} AS close,
            {sql_compact_date("f[3]")}
@@ -82,7 +77,13 @@ LEFT JOIN (
     WHERE f[2] = '60'
     QUALIFY bar_ts IS NOT NULL AND row_number() OVER (PARTITION BY symbol, bar_ts ORDER BY path DESC, line_no DESC) = 1
   ) WHERE close IS NOT NULL
-) b ON c.symbol = b.symbol AND c.trade_ts > b.bar_ts
+)
+SELECT c.trade_id, c.book, c.symbol, c.trade_ts, c.price AS trade_price,
+       CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS signed_qty,
+       max(b.bar_ts) AS bar_ts, arg_max(b.close, b.bar_ts) AS bar_close,
+       (arg_max(b.close, b.bar_ts) - c.price) * CAST(CASE WHEN c.side = 'BUY' THEN c.qty ELSE -c.qty END AS DOUBLE) AS pnl
+FROM clean_trades c
+LEFT JOIN hourly b ON c.symbol = b.symbol AND c.trade_ts > b.bar_ts
 GROUP BY c.trade_id, c.book, c.symbol, c.trade_ts, c.price, c.side, c.qty
 """
-)
+).replace(")\n, hourly AS", "),\nhourly AS")
