@@ -32,7 +32,7 @@ from marktide.llm.words import mix, slices
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct parts that a Python worker remembers before it starts afresh.
-REMEMBERED = 200_000
+REMEMBERED = 100_000
 #: Token ids that are decoded together.
 DECODED_IDS = 1 << 19
 #: Parts of more characters are searched one by one.
@@ -353,7 +353,7 @@ def encode(texts: DataFrame, vocabulary: Vocabulary, n: int = 2, text: str = "te
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = shared.value
         for batch in batches:
-            for rows in slices(batch, text, 2 << 20):
+            for rows in slices(batch, text):
                 found = list(encoder.encode(rows.column(text).to_pylist()))
                 lengths = np.cumsum([0, *(len(ids) for ids, _, _ in found)], dtype=np.int32)
                 ids = pa.ListArray.from_arrays(lengths, np.concatenate([ids for ids, _, _ in found]))

@@ -334,7 +334,7 @@ def count_tokens(texts: DataFrame, tokenizer_file: str, text: str = "text", into
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counter = shared.value
         for batch in batches:
-            for rows in slices(batch, text):
+            for rows in slices(batch, text, 4 << 20):
                 counts = pa.array(counter.count(rows.column(text)))
                 yield pa.RecordBatch.from_arrays([*rows.columns, counts], [*rows.schema.names, into])
 

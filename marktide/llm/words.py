@@ -18,7 +18,7 @@ import pyarrow as pa
 #: Bytes hashed in one piece; longer texts are cut at a separator.
 PIECE_BYTES = 1 << 20
 #: Text bytes a caller takes from a batch at a time.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 1 << 20
 
 _BASE = 0x9E3779B97F4A7C15
 
