@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.operators.upsert import upsert_plain
-from marktide.plans import audit, bars, estimates, intake, intraday, lots, repair, reports, risk
+from marktide.plans import audit, bars, estimates, intake, intraday, lots, repair, reports, restatements, risk
 from marktide.plans.batch import backfill, month_ends
 from marktide.plans.batch import compact_tables as compact_all
 from marktide.plans.batch import run_daily_batch as run_batch
@@ -50,6 +50,7 @@ DEFAULT_CATALOG = "workspace"
 DEFAULT_ENV = "dev"
 DEFAULT_RUN_DATE = "2025-01-02"
 WINDOW_END = date(2024, 6, 28)
+RESTATED_YEAR = 2024
 SENTINEL_SYMBOL = "QQXQQ.US"
 SAMPLE_SEED = 7
 #: Two runs in a row, of the last trading days.
@@ -436,6 +437,13 @@ def daily_book_pnl(spark: SparkSession, data_dir: str) -> DataFrame:
     return risk.daily_book_pnl(layers.clean, layers.silver_prices)
 
 
+def month_end_restatements(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's P&L per month of 2024 as reported at month end and as known now."""
+    layers = Layers(spark, data_dir, keep=MARK_STAGES)
+    reported = restatements.reported_pnl(layers.input("landed_files"), layers.input("trade_feed"), RESTATED_YEAR)
+    return restatements.month_end_restatements(reported, layers.pnl, RESTATED_YEAR)
+
+
 def book_value_at_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """One-day 99 % value at risk per book over the last 250 market days."""
     layers = Layers(spark, data_dir, keep=PRICE_STAGES)
