@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.operators.upsert import upsert_plain
-from marktide.plans import audit, bars, estimates, intake, intraday, lots, repair, reports, restatements, risk
+from marktide.plans import audit, bars, estimates, features, intake, intraday, lots, repair, reports, restatements, risk
 from marktide.plans.batch import backfill, month_ends
 from marktide.plans.batch import compact_tables as compact_all
 from marktide.plans.batch import run_daily_batch as run_batch
@@ -201,6 +201,13 @@ def ingest_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return intake.ingest_coverage(tickers, read_input(spark, data_dir, "landed_files"))
 
 
+def download_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date windows that the next download must cover, per requested ticker."""
+    pin_session(spark)
+    tickers = intake.require_tickers(intake.normalize_watchlist(read_input(spark, data_dir, "watchlist")))
+    return intake.download_plan(tickers, read_input(spark, data_dir, "landed_files"))
+
+
 def read_bulk_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bulk history dump conformed to bronze bar columns."""
     pin_session(spark)
@@ -469,6 +476,11 @@ def bar_sanity_issues(spark: SparkSession, data_dir: str) -> DataFrame:
     return bars.bar_sanity_issues(Layers(spark, data_dir).silver_prices)
 
 
+def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write gold.price_features and return it."""
+    return features.build_price_features(_lake(spark, "features"), Layers(spark, data_dir).silver_prices)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, missing weekdays inside its span of bars."""
     return bars.bar_gaps(Layers(spark, data_dir).silver_prices)
