@@ -51,12 +51,19 @@ def widespread_lines(documents: DataFrame, min_sites: int, text: str = "text", s
 
 
 def remove_boilerplate(
-    documents: DataFrame, min_sites: int = 10, text: str = "text", site: str = "source", removed: str = "lines_removed"
+    documents: DataFrame,
+    min_sites: int = 10,
+    text: str = "text",
+    site: str = "source",
+    removed: str = "lines_removed",
+    min_left: float = 0.0,
 ) -> DataFrame:
     """Cut the lines that stand on at least ``min_sites`` sites out of every text.
 
     All rows and columns stay; ``removed`` is added (or replaced) with the
-    number of lines cut. A text that consists of such lines alone becomes empty.
+    number of lines cut. A text that consists of such lines alone becomes empty,
+    unless ``min_left`` says which share of a text must be left for it to be cut:
+    texts that many sites copy whole can so be left to near-duplicate removal.
     Null and empty texts stay as they are; repeated rows are treated alike.
     """
     documents = documents.drop(removed)
@@ -73,8 +80,11 @@ def remove_boilerplate(
     joined = documents.select(F.struct("*").alias("row"), text_key.alias("key")).join(hits, "key", "left")
     lines = _lines(F.col("row")[text])
     kept = F.filter(lines, lambda x: ~F.coalesce(F.array_contains("common", _line_key(x)), F.lit(False)))
+    rest, whole = F.array_join(kept, "\n"), F.col("row")[text]
     cut = F.col("common").isNotNull()
-    rest = F.when(cut, F.array_join(kept, "\n")).otherwise(F.col("row")[text])
+    if min_left:
+        cut = cut & (F.length(rest) >= F.length(whole) * min_left)
+    rest = F.when(cut, rest).otherwise(whole)
     columns = [(rest if c == text else F.col("row")[c]).alias(c) for c in documents.columns]
     lost = F.when(cut, F.size(lines) - F.size(kept)).otherwise(0).cast("int")
     return joined.select(F.struct(*columns, lost.alias(removed)).alias("row")).select("row.*")

@@ -134,6 +134,9 @@ def test_boilerplate_equals_a_count_of_sites_per_line(spark):
     assert found.columns == ["common", "text", "source", "key", "lines_removed"]
     expected = {i: "\n".join(x for x in text.split("\n") if x.strip() not in common) for i, text, _ in rows}
     assert {r["common"]: r["text"] for r in found.collect()} == expected
+    kept = line_dedup.remove_boilerplate(frame, min_sites=8, min_left=0.5)
+    whole = {i: text if len(expected[i]) * 2 < len(text) else expected[i] for i, text, _ in rows}
+    assert {r["common"]: r["text"] for r in kept.collect()} == whole
 
 
 def _judged(seed: int, bad: str) -> list[tuple[int, str | None, int]]:
