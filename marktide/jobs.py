@@ -16,7 +16,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marktide.operators.upsert import upsert_plain
-from marktide.plans import audit, bars, estimates, features, intake, intraday, lots, repair, reports, restatements, risk
+from marktide.plans import (
+    audit,
+    bars,
+    bulk_load,
+    correlations,
+    estimates,
+    features,
+    history,
+    intake,
+    intraday,
+    lots,
+    repair,
+    reports,
+    restatements,
+    risk,
+    trials,
+)
 from marktide.plans.batch import backfill, month_ends
 from marktide.plans.batch import compact_tables as compact_all
 from marktide.plans.batch import run_daily_batch as run_batch
@@ -427,6 +443,18 @@ def repair_quarantined_trades(spark: SparkSession, data_dir: str) -> DataFrame:
     return repair.repair_quarantined_trades(layers.quarantine, layers.known, layers.clean)
 
 
+def clean_trade_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every state each clean trade has had, with when it began and ended."""
+    layers = Layers(spark, data_dir)
+    return history.clean_trade_history(layers.input("trade_feed"), layers.known)
+
+
+def trial_stricter_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean trades that stricter rules would reject or replace, with the P&L at stake."""
+    layers = Layers(spark, data_dir, keep=TRADE_STAGES)
+    return trials.trial_stricter_rules(layers.flagged, layers.silver_prices)
+
+
 def fifo_trade_lots(spark: SparkSession, data_dir: str) -> DataFrame:
     """Buys and sells matched first in, first out, with realised profit, and the lots still open."""
     return lots.fifo_trade_lots(Layers(spark, data_dir, keep=("clean",)).clean)
@@ -481,6 +509,11 @@ def price_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.build_price_features(_lake(spark, "features"), Layers(spark, data_dir).silver_prices)
 
 
+def symbol_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of the price moves of every pair of symbols."""
+    return correlations.symbol_correlations(Layers(spark, data_dir, keep=PRICE_STAGES).silver_prices)
+
+
 def bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per symbol, missing weekdays inside its span of bars."""
     return bars.bar_gaps(Layers(spark, data_dir).silver_prices)
@@ -567,6 +600,13 @@ def nightly_delta_load(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def load_bulk_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the batch, load the bulk history over its prices, and compare each trade's P&L before and after."""
+    lake = _lake(spark, "bulk-load")
+    run_batch(lake, read_input(spark, data_dir, "landed_files"), read_input(spark, data_dir, "trade_feed"), DEFAULT_CATALOG)
+    return bulk_load.load_bulk_history(lake, read_input(spark, data_dir, "bulk_files"))
+
+
 def run_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The latest run's audit rows by task."""
     pin_session(spark)

@@ -108,11 +108,11 @@ GROUP BY book, symbol
 )
 
 
-def gold_chain(final: str) -> str:
+def gold_chain(final: str, extra: tuple[tuple[str, str], ...] = ()) -> str:
     """DuckDB statement over the whole chain up to gold, then ``final``."""
     from marktide.plans.silver import silver_chain
 
-    return silver_chain(final, (DAILY_PNL_STAGE, BOOK_POSITIONS_STAGE))
+    return silver_chain(final, (DAILY_PNL_STAGE, BOOK_POSITIONS_STAGE, *extra))
 
 
 # P&L rows without the processing time.
