@@ -92,7 +92,8 @@ class FMIndex:
         self.smaller = np.concatenate([[0], np.cumsum(np.bincount(text))])
         # a walk must not cross a separator, so the position after each one is kept too
         self.kept = (suffixes % SAMPLE_EVERY == 0) | (before == 0)
-        self.suffixes = suffixes
+        self.kept_rows = np.flatnonzero(self.kept)
+        self.positions = suffixes[self.kept_rows]
 
     @staticmethod
     def _sort_suffixes(text: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ class FMIndex:
 
     def search(self, symbols: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Suffix ranges that begin with each phrase, by backward search of all phrases at once."""
-        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.suffixes), np.int64)
+        low, high = np.zeros(len(starts), np.int64), np.full(len(starts), len(self.before), np.int64)
         for back in range(1, int(lengths.max(initial=0)) + 1):
             live = np.flatnonzero((lengths >= back) & (low < high))
             symbol = symbols[starts[live] + lengths[live] - back]
@@ -147,7 +148,7 @@ class FMIndex:
             rows[walking] = self.smaller[symbol] + self.rank(symbol, at)
             steps[walking] += 1
             walking = walking[~self.kept[rows[walking]]]
-        return self.suffixes[rows] + steps
+        return self.positions[np.searchsorted(self.kept_rows, rows)] + steps
 
 
 def _occurrences(words: np.ndarray, bounds: np.ndarray, phrases: Phrases) -> tuple[np.ndarray, np.ndarray]:

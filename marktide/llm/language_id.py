@@ -3,8 +3,9 @@
 The text gives a likelihood per language under character n-gram models. The
 declared markup language and the suffix of the host name count as independent
 witnesses whose reliability is learned from the pages themselves. The prior is
-that of the page's host, smoothed towards its domain, the domain's towards the
-suffix and that towards all pages; these counts come from grouped aggregation.
+that of the page's host, smoothed towards its domain and the domain's towards
+all pages. All these counts come from grouped aggregation, and a page's own
+text is taken out of each before it is used for that page.
 """
 
 from __future__ import annotations
@@ -89,6 +90,8 @@ def identify(pages: DataFrame, model: np.ndarray, languages: list[str], url: str
     All rows and columns stay, but for ``html``; columns with the names of the
     added ones are replaced. A page without text is judged by its markup and
     address; one without those too gets the languages' share of all pages.
+    Repeated rows count as pages of their own. Of equally likely languages the
+    first in ``languages`` is named.
     """
     added = ("language", "confidence", "probabilities")
     n = len(languages)
@@ -105,27 +108,22 @@ def identify(pages: DataFrame, model: np.ndarray, languages: list[str], url: str
     read = read.withColumn("suffix", F.regexp_extract("host", r"([^.]+)$", 1))
     seen = _text_evidence(read, model, "content").withColumn("belief", _posterior(F.col("evidence"))).checkpoint()
 
-    # few distinct suffixes and declared codes: what each says about the language
     totals = seen.agg(F.array(*(F.coalesce(F.sum(F.col("belief")[i]), F.lit(0.0)) for i in range(n))).alias("all"))
     overall = np.array(totals.first()["all"]) + 1.0
     share = F.array(*(F.lit(float(x)) for x in overall / overall.sum()))
-    sizes = F.array(*(F.lit(float(x)) for x in overall))
-    declared = _sums(seen.where("declared != ''"), "declared", n, "in_code")
-    suffixes = _sums(seen, "suffix", n, "in_suffix")
-    domains = _sums(seen, "domain", n, "in_domain")
-    hosts = _sums(seen, "host", n, "in_host")
-
     joined = seen
-    for table, key in ((declared, "declared"), (suffixes, "suffix"), (domains, "domain"), (hosts, "host")):
-        joined = joined.join(table, key, "left")
-    # what the page itself adds to the counts of its host is not evidence about the page
-    others = F.zip_with("in_host", "belief", lambda a, b: F.greatest(a - b, F.lit(0.0)))
-    suffix_share = _smoothed(F.col("in_suffix"), share)
-    prior = F.when(F.col("host") == "", share).otherwise(_smoothed(others, _smoothed(F.col("in_domain"), suffix_share)))
-    # probability that a page of each language declares this code
-    witness = F.zip_with("in_code", sizes, lambda x, all_: F.log((x + 0.1) / (all_ + 1.0)))
-    logs = _add(F.col("evidence"), F.transform(prior, lambda p: F.log(p)))
-    logs = _add(logs, F.coalesce(witness, F.array_repeat(F.lit(0.0), n)))
+    for key in ("declared", "suffix", "domain", "host"):
+        joined = joined.join(_sums(seen.where(F.col(key) != ""), key, n, f"in_{key}"), key, "left")
+
+    def others(key: str, wider: Column) -> Column:
+        """Share of each language among the other pages of the same key; that of the wider level if there are none."""
+        rest = F.zip_with(f"in_{key}", "belief", lambda all_, own: F.greatest(all_ - own, F.lit(0.0)))
+        return F.coalesce(_smoothed(rest, wider), wider)
+
+    logs = _add(F.col("evidence"), F.transform(others("host", others("domain", share)), lambda p: F.log(p)))
+    for witness in ("declared", "suffix"):
+        # how much likelier a language is where this is seen than among all pages
+        logs = _add(logs, F.zip_with(others(witness, share), share, lambda here, anywhere: F.log(here / anywhere)))
     result = joined.select("page.*", _posterior(logs).alias("probabilities"))
     best = F.array_max("probabilities")
     return result.select(

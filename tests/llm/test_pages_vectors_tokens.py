@@ -10,6 +10,7 @@ import random
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from marktide.llm import language_id, main_text, pieces, queries, vector_search
 
@@ -87,6 +88,41 @@ def test_languages_from_text_and_from_the_address_alone(spark):
     assert all(r.language == r.truth for r in found if r.truth)
 
 
+def test_evidence_of_other_pages_only(spark):
+    """The fused probabilities equal those computed page by page from all other pages."""
+    languages, model = ["aa", "zz"], np.log(np.random.default_rng(3).dirichlet(np.ones(1 << 18), 2)).astype(np.float32)
+    pages = [
+        ("http://a.x.org/1", "aa", "ab"), ("http://a.x.org/2", "aa", "cd"), ("http://b.x.org/", "zz", "ef"), ("http://c.y.net/", None, "gh"),
+        ("http://c.y.net/", None, "gh"), ("http://only.one/", "qq", "ij"), (None, None, "kl"), (None, "aa", ""),
+    ]
+    rows = [(url, f"<html lang='{code}'>{text}" if code else text, "clash") for url, code, text in pages]
+    frame = spark.createDataFrame(rows, "url string, html string, language string")
+    found = language_id.identify(frame.withColumn("row", F.monotonically_increasing_id()), model, languages).orderBy("row").collect()
+    alone = language_id._text_evidence(frame.select(F.regexp_replace("html", "<[^>]*>", " ").alias("t"), F.monotonically_increasing_id().alias("row")), model, "t")
+    evidence = np.array([r.evidence for r in alone.orderBy("row").collect()])
+    belief = np.exp(evidence - evidence.max(axis=1, keepdims=True))
+    belief /= belief.sum(axis=1, keepdims=True)
+    share = (belief.sum(axis=0) + 1) / (belief.sum() + 2)
+    hosts = [(url or "").partition("//")[2].partition("/")[0] for url, *_ in pages]
+    keys = {"host": hosts, "domain": [".".join(h.split(".")[-2:]) for h in hosts], "suffix": [h.split(".")[-1] for h in hosts], "code": [c or "" for _, c, _ in pages]}
+
+    def others(key, i, wider):
+        near = [j for j, k in enumerate(keys[key]) if k and k == keys[key][i] and j != i]
+        return (belief[near].sum(axis=0) + language_id.PRIOR_PAGES * wider) / (len(near) + language_id.PRIOR_PAGES)
+
+    for i, r in enumerate(found):
+        logs = evidence[i] + np.log(others("host", i, others("domain", i, share)))
+        logs += np.log(others("code", i, share) / share) + np.log(others("suffix", i, share) / share)
+        expected = np.exp(logs - logs.max()) / np.exp(logs - logs.max()).sum()
+        assert r.probabilities == pytest.approx(expected.tolist(), abs=1e-6)
+        assert r.language == languages[int(expected.argmax())]
+
+
+def test_languages_of_an_empty_table(spark):
+    model = np.zeros((2, 1 << 18), np.float32)
+    assert language_id.identify(spark.createDataFrame([], "url string, html string"), model, ["aa", "zz"]).count() == 0
+
+
 @pytest.mark.parametrize("shard_rows", [8192, 50])
 def test_search_matches_a_full_scan(spark, monkeypatch, shard_rows):
     monkeypatch.setattr(vector_search, "SHARD_ROWS", shard_rows)
