@@ -26,7 +26,7 @@ from marktide.llm.words import ALPHANUMERIC, hash_words, slices, text_buffer
 
 #: Benchmark text that one pass over the documents looks for; more takes more passes.
 BLOCK_BYTES = 32 << 20
-SHARD_BYTES = 8 << 20
+SHARD_BYTES = 3 << 20
 #: One in so many suffix positions is kept for locating.
 SAMPLE_EVERY = 8
 
