@@ -32,7 +32,9 @@ from marktide.llm.words import mix, slices
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
 #: Distinct parts that a Python worker remembers before it starts afresh.
-REMEMBERED = 100_000
+REMEMBERED = 50_000
+#: Short parts whose lattices are searched together.
+SEARCHED = 1024
 #: Token ids that are decoded together.
 DECODED_IDS = 1 << 19
 #: Parts of more characters are searched one by one.
@@ -259,8 +261,8 @@ class Encoder:
         """Search the lattices of new parts: together if short, one by one if long or spelled in bytes."""
         parts.sort(key=len)
         short = [part for part in parts if len(part) <= LONG_PART]
-        for first in range(0, len(short), 4096):
-            some = short[first : first + 4096]
+        for first in range(0, len(short), SEARCHED):
+            some = short[first : first + SEARCHED]
             self.known.update((part, found) for part, found in zip(some, self.lattices.solve(some)) if found)
         for part in parts:
             if part not in self.known:
