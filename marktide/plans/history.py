@@ -13,6 +13,23 @@ from marktide.plans.silver import CAST_TRADE_FIELDS_STAGE, FLAGGED_TRADES_STAGE,
 STATE_COLUMNS = ("version", "symbol", "side", "qty", "price", "trade_ts", "book")
 
 
+#: The moments of a trade are numbered from 0 and lie in blocks of 1, 2, 4, ... moments. A message that holds from
+#: moment ``no`` until moment ``until`` fills few blocks, at most two of each size.
+_FILLED_BLOCKS = """
+flatten(transform(sequence(0, length(bin(until - no)) - 1), size ->
+  transform(
+    filter(
+      array(shiftright(no - 1, size) + 1, shiftright(until, size) - 1),
+      (block, side) -> block % 2 = 1 - side AND shiftright(no - 1, size) + 1 < shiftright(until, size)),
+    block -> struct(size, block, state, CAST(NULL AS timestamp) AS moment))))
+"""
+#: Every block that the moment ``no`` lies in, one of each size.
+_BLOCKS_AROUND = """
+transform(sequence(0, length(bin(moments)) - 1), size ->
+  struct(size, shiftright(no, size) AS block, CAST(NULL AS {state}) AS state, moment))
+"""
+
+
 def clean_trade_history(feed: DataFrame, known: DataFrame) -> DataFrame:
     """One row per trade and unbroken stretch of time in which the clean trades hold it unchanged.
 
@@ -20,27 +37,38 @@ def clean_trade_history(feed: DataFrame, known: DataFrame) -> DataFrame:
     version. At every moment at which something arrives for a trade, the
     highest version that is valid then is the trade's state; it may be absent
     when a re-sent message spoils the only valid version. Messages of one
-    moment take effect together. Trades that are never valid, those without an
-    id among them, are left out before versions and moments of a trade meet.
+    moment take effect together.
+
+    Placeholder ids such as ``N/A`` can stand on a large share of the feed, so
+    messages and moments of a trade are never paired. Both are laid out in blocks
+    of moments and meet there, which takes a few rows for each of them.
     """
-    named = feed.where("trade_id != '' and version is not null")
+    named = feed.where("trade_id != '' and version is not null").repartition("trade_id")
     messages = flag_trades(keep_first(named, [*TRADE_KEYS, "received_at"], trade_rank()), known)
-    version = Window.partitionBy(*TRADE_KEYS).orderBy("received_at")
-    held = messages.withColumn("until", F.lead("received_at").over(version)).where("rejection_reason = ''")
     state = F.struct(
         "version", "symbol", "side", F.col("qty_cast").alias("qty"), F.col("price_cast").alias("price"),
         F.col("ts_cast").alias("trade_ts"), "book",
     )
-    held = held.select("trade_id", F.col("received_at").alias("since"), "until", state.alias("state"))
+    trade = Window.partitionBy("trade_id")
+    numbered = messages.select(
+        *TRADE_KEYS,
+        F.col("received_at").alias("moment"),
+        F.when(F.col("rejection_reason") == "", state).alias("state"),
+        (F.dense_rank().over(trade.orderBy("received_at")) - 1).alias("no"),
+    ).withColumn("moments", F.max("no").over(trade) + 1)
+    next_of_version = F.lead("no").over(Window.partitionBy(*TRADE_KEYS).orderBy("moment"))
+    held = numbered.withColumn("until", F.coalesce(next_of_version, "moments"))
 
-    moments = named.select("trade_id", F.col("received_at").alias("moment")).distinct()
-    active = (F.col("moment") >= F.col("since")) & F.coalesce(F.col("moment") < F.col("until"), F.lit(True))
-    met = moments.join(held, "trade_id").select("trade_id", "moment", F.when(active, F.col("state")).alias("state"))
+    around = F.expr(_BLOCKS_AROUND.format(state=held.schema["state"].dataType.simpleString()))
+    filled = F.when(F.col("state").isNotNull(), F.expr(_FILLED_BLOCKS))
+    met = held.select("trade_id", F.inline(F.concat(around, F.coalesce(filled, F.array()))))
     # the greatest struct is that of the highest version; NULL where no version is valid
+    highest = F.max("state").over(Window.partitionBy("trade_id", "size", "block"))
+    met = met.withColumn("state", highest).where("moment is not null")
     states = met.groupBy("trade_id", "moment").agg(F.max("state").alias("state"))
-    trade = Window.partitionBy("trade_id").orderBy("moment")
-    turns = states.withColumn("before", F.lag("state").over(trade)).where(~F.col("state").eqNullSafe(F.col("before")))
-    stretches = turns.withColumn("known_to", F.lead("moment").over(trade)).where("state is not null")
+    ordered = trade.orderBy("moment")
+    turns = states.withColumn("before", F.lag("state").over(ordered)).where(~F.col("state").eqNullSafe(F.col("before")))
+    stretches = turns.withColumn("known_to", F.lead("moment").over(ordered)).where("state is not null")
     return stretches.select("trade_id", *[F.col(f"state.{c}") for c in STATE_COLUMNS], F.col("moment").alias("known_from"), "known_to")
 
 

@@ -48,6 +48,25 @@ def test_history_falls_back_and_returns(spark):
     assert rows == [("t", 1, 3, 1), ("t", 3, 4, 2), ("t", 4, 5, 1), ("t", 7, None, 3), ("u", 1, None, 1)]
 
 
+def test_history_of_an_id_that_many_trades_share(spark):
+    # messages made up for the test, all under one placeholder id
+    random, start = np.random.default_rng(3), datetime(2024, 2, 1)
+    sent = {(int(v), int(m)): str(p) for v, m, p in zip(random.integers(1, 6, 150), random.integers(0, 90, 150), random.integers(-2, 4, 150))}
+    feed = [("N/A", v, "A.US", "BUY", "10", p, "2024-01-03", "b", start + timedelta(hours=m)) for (v, m), p in sent.items()]
+    expected, before = [], None
+    for moment in sorted({m for _, m in sent}):
+        latest = {v: int(p) for (v, m), p in sorted(sent.items(), key=lambda s: s[0][1]) if m <= moment}
+        state = max(((v, float(p)) for v, p in latest.items() if p > 0), default=None)
+        if state != before:
+            expected.append((moment, state))
+        before = state
+    found = clean_trade_history(spark.createDataFrame(feed, FEED), tickers(spark, "A.US"))
+    rows = sorted(((r["known_from"] - start) // timedelta(hours=1), (r["version"], r["price"])) for r in found.collect())
+    assert rows == [(m, s) for m, s in expected if s is not None]
+    # the only join is that with the tickers: messages and moments of an id are not paired
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join ") == 1
+
+
 def test_trial_rules_find_the_replacing_version(spark):
     feed = [
         message("kept", 1, "10", 1),
