@@ -45,9 +45,10 @@ def cut_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text that is left."""
-    encoded = pieces.encode(docs, pieces.load_vocabulary(queries.piece_model()), n=1)
-    return encoded.select("doc_id", "lang", "source", "encoded.ids", F.size("encoded.ids").alias("n_tokens"))
+    """Token ids of every text that is left, and what its next best segmentation changes in them."""
+    encoded = pieces.encode(docs, pieces.load_vocabulary(queries.piece_model()))
+    n_tokens = F.size("encoded.ids").alias("n_tokens")
+    return encoded.select("doc_id", "lang", "source", "encoded.ids", n_tokens, "encoded.score", "encoded.alternatives")
 
 
 def _measured(docs: DataFrame) -> DataFrame:
