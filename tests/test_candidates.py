@@ -73,3 +73,9 @@ def test_few_symbols_are_sent_to_the_trades(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
+def test_an_upsert_carries_no_key_or_deciding_column_twice(spark):
+    batch = spark.createDataFrame([message("a", 1, "6", 3)], FEED)
+    plan = trade_changes(merge_trades(None, batch), batch)._jdf.queryExecution().analyzed().toString()
+    assert "struct(trade_id" not in plan and "struct(received_at" in plan
