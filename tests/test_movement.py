@@ -6,6 +6,7 @@ from datetime import datetime, timezone
 
 from pyspark.sql import functions as F
 
+from marktide.plans.bronze import merge_trades
 from marktide.sources.inputs import spread
 from marktide.streaming.jobs import FEED_SCHEMA
 
@@ -23,3 +24,9 @@ def test_scan_that_keeps_most_cores_busy_is_not_shuffled(spark):
     cores = spark.sparkContext.defaultParallelism
     assert spread(spark.range(0, 100, 1, cores - 1)).rdd.getNumPartitions() == cores - 1
     assert spread(spark.range(0, 100, 1, 1)).rdd.getNumPartitions() == cores
+
+
+def test_load_time_does_not_travel_with_the_rows_of_a_first_load(spark):
+    plan = merge_trades(None, _feed(spark, 5), SENT)._jdf.queryExecution().optimizedPlan().toString()
+    assert "ingested_at" in plan.split("Window")[0]
+    assert "ingested_at" not in plan.split("Window", 1)[1]
