@@ -7,7 +7,10 @@ from datetime import datetime, timezone
 from pyspark.sql import functions as F
 
 from marktide.plans.bronze import merge_trades
+from marktide.plans.layout import BRONZE_TRADES
+from marktide.session import fresh_folder
 from marktide.sources.inputs import spread
+from marktide.sources.tables import Lakehouse
 from marktide.streaming.jobs import FEED_SCHEMA
 
 SENT = datetime(2024, 1, 2, 9, tzinfo=timezone.utc)
@@ -30,3 +33,9 @@ def test_load_time_does_not_travel_with_the_rows_of_a_first_load(spark):
     plan = merge_trades(None, _feed(spark, 5), SENT)._jdf.queryExecution().optimizedPlan().toString()
     assert "ingested_at" in plan.split("Window")[0]
     assert "ingested_at" not in plan.split("Window", 1)[1]
+
+
+def test_table_files_are_small(spark):
+    lake = Lakehouse(spark, fresh_folder(spark, "codec"), register=False, new=True)
+    lake.commit(_feed(spark, 5), BRONZE_TRADES)
+    assert all(f.endswith(".zstd.parquet") for f in lake.read(BRONZE_TRADES).inputFiles())
