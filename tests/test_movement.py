@@ -11,7 +11,7 @@ from marktide.plans.layout import BRONZE_TRADES
 from marktide.session import fresh_folder
 from marktide.sources.inputs import spread
 from marktide.sources.tables import Lakehouse
-from marktide.streaming.jobs import FEED_SCHEMA
+from marktide.streaming.jobs import FEED_SCHEMA, feed_file_stream, ingest_trade_feed
 
 SENT = datetime(2024, 1, 2, 9, tzinfo=timezone.utc)
 
@@ -39,3 +39,13 @@ def test_table_files_are_small(spark):
     lake = Lakehouse(spark, fresh_folder(spark, "codec"), register=False, new=True)
     lake.commit(_feed(spark, 5), BRONZE_TRADES)
     assert all(f.endswith(".zstd.parquet") for f in lake.read(BRONZE_TRADES).inputFiles())
+
+
+def test_streamed_rows_are_sorted_by_their_own_columns(spark):
+    root = fresh_folder(spark, "sorted")
+    _feed(spark, 50).write.parquet(f"{root}/feed")
+    lake = Lakehouse(spark, f"{root}/tables", register=False, new=True)
+    ingest_trade_feed(lake, feed_file_stream(spark, f"{root}/feed", FEED_SCHEMA), f"{root}/checkpoint").awaitTermination()
+    stored = lake.read(BRONZE_TRADES)
+    assert stored.count() == 50
+    assert "struct(" not in stored._jdf.queryExecution().optimizedPlan().toString()
