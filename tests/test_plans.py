@@ -41,3 +41,13 @@ def test_inputs_are_spread_only_when_the_scan_has_few_splits(spark):
     assert spread(wide) is wide
     narrow = spark.range(0, 1000, numPartitions=1)
     assert spread(narrow).rdd.getNumPartitions() == cores
+
+
+def test_tasks_read_little_enough_to_sort(spark, tmp_path):
+    path, cores = str(tmp_path / "rows"), "spark.sql.files.minPartitionNum"
+    spark.range(0, 3_000_000, numPartitions=1).selectExpr("rand(1) AS value").write.option("parquet.block.size", 1 << 20).parquet(path)
+    spark.conf.set(cores, "1")  # as if the file were large for the cluster
+    try:
+        assert spark.read.parquet(path).rdd.getNumPartitions() > 1
+    finally:
+        spark.conf.unset(cores)
