@@ -1,45 +1,60 @@
-"""Running totals and last-known values along an order, without holding a whole group in one task."""
+"""Running totals and last-known values along an order, without holding a whole group in one task.
+
+What earlier slices of a group come to is put before the rows of each slice as a
+row of its own. So rows are shuffled once, and are not joined with anything.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+#: Tells the row that stands for the slices before (false) from the rows of a slice.
+_OWN = "__own"
+#: With what the next slice begins.
+_NEXT = "__next"
+
 
-def _join_slices(df: DataFrame, per_slice: DataFrame, keys: Sequence[str], added: Sequence[str]) -> DataFrame:
-    other = per_slice.select(*[F.col(k).alias(f"__s{i}") for i, k in enumerate(keys)], *added)
-    same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__s{i}")) for i, k in enumerate(keys)])
-    return df.join(other, same, "left").drop(*[f"__s{i}" for i in range(len(keys))])
+def _after(before: DataFrame, df: DataFrame) -> DataFrame:
+    return df.withColumn(_OWN, F.lit(True)).unionByName(before.withColumn(_OWN, F.lit(False)), allowMissingColumns=True)
 
 
-def carry_forward(df: DataFrame, by: Sequence[str], slice: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+def carry_forward(
+    df: DataFrame, by: Sequence[str], slice: str, order: Sequence[str], columns: Sequence[str], following: tuple[str, str] | None = None
+) -> DataFrame:
     """Fill each of ``columns`` with its last value that is not NULL, up to and including the row.
 
     Rows are ordered within ``by`` by ``slice`` and then ``order``. ``slice`` must
     rise with the order (the day of a timestamp, say). Only one slice is ever sorted in
     a task; what a slice ends with is carried to the next ones over one row per slice.
+    With ``following``, a pair of names, the second is added: the first's value in the next row.
     """
-    keys = [*by, slice]
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    place = F.struct(*order)
-    last = df.groupBy(*keys).agg(*[F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(f"__last_{c}") for c in columns])
-    before = Window.partitionBy(*by).orderBy(slice).rowsBetween(Window.unboundedPreceding, -1)
-    carried = last.select(*keys, *[F.last(f"__last_{c}", ignorenulls=True).over(before).alias(f"__carried_{c}") for c in columns])
-    filled = df.withColumns({c: F.last(c, ignorenulls=True).over(within) for c in columns})
-    joined = _join_slices(filled, carried, keys, [f"__carried_{c}" for c in columns])
-    return joined.withColumns({c: F.coalesce(c, f"__carried_{c}") for c in columns}).drop(*[f"__carried_{c}" for c in columns])
+    keys, place = [*by, slice], F.struct(*order)
+    ends = [F.max_by(c, F.when(F.col(c).isNotNull(), place)).alias(c) for c in columns]
+    begins = [F.min_by(following[0], place).alias(_NEXT)] if following else []
+    line = Window.partitionBy(*by).orderBy(slice)
+    earlier = line.rowsBetween(Window.unboundedPreceding, -1)
+    carried = df.groupBy(*keys).agg(*ends, *begins).select(
+        *keys,
+        *[F.last(c, ignorenulls=True).over(earlier).alias(c) for c in columns],
+        *([F.lead(_NEXT).over(line).alias(_NEXT)] if following else []),
+    )
+    within = Window.partitionBy(*keys).orderBy(_OWN, *order)
+    so_far = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    added = {c: F.last(c, ignorenulls=True).over(so_far) for c in columns}
+    if following:
+        added[following[1]] = F.coalesce(F.lead(following[0]).over(within), F.first(_NEXT).over(so_far))
+    return _after(carried, df).withColumns(added).where(_OWN).drop(_OWN, _NEXT)
 
 
 def running_total(df: DataFrame, by: Sequence[str], slice: str, order: Sequence[str], value: str, into: str) -> DataFrame:
     """Add ``into``: the sum of ``value`` over all rows before this one, ordered as in :func:`carry_forward`."""
     keys = [*by, slice]
     earlier = Window.partitionBy(*by).orderBy(slice).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = df.groupBy(*keys).agg(F.sum(value).alias("__sum")).withColumn("__offset", F.sum("__sum").over(earlier))
-    within = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    summed = df.withColumn(into, F.sum(value).over(within))
-    joined = _join_slices(summed, offsets, keys, ["__offset"])
-    nothing = F.lit(0)
-    return joined.withColumn(into, F.coalesce(F.col(into), nothing) + F.coalesce(F.col("__offset"), nothing)).drop("__offset")
+    sums = df.groupBy(*keys).agg(F.sum(value).alias(value))
+    offsets = sums.select(*keys, F.sum(value).over(earlier).alias(value))
+    within = Window.partitionBy(*keys).orderBy(_OWN, *order).rowsBetween(Window.unboundedPreceding, -1)
+    summed = _after(offsets, df).withColumn(into, F.coalesce(F.sum(value).over(within), F.lit(0))).where(_OWN).drop(_OWN)
+    return summed.withColumn(value, F.col(value).cast(df.schema[value].dataType))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marktide.operators.carry import carry_forward, running_total
@@ -37,32 +37,23 @@ def fifo_trade_lots(clean: DataFrame, slice_trades: int = SLICE_TRADES) -> DataF
     nobody = F.lit(None).cast(trades.schema["trade"].dataType)
     totals = trades.groupBy(*line).agg(F.sum("units").alias("at"), F.count("*").alias("n"))
     ends = totals.select(*line, "at", F.struct(*[nobody[c].alias(c) for c in ("trade_id", "trade_ts", "price")]).alias("trade"))
-    size = totals.groupBy(*GROUP).agg(F.max("at").alias("__units"), F.sum("n").alias("__n"))
+    # few groups have so many trades that they are cut into several stretches
+    size = totals.groupBy(*GROUP).agg(F.max("at").alias("__units"), F.sum("n").alias("__n")).where(F.col("__n") > slice_trades)
     width = F.greatest(F.ceil(F.col("__units") / F.ceil(F.col("__n") / slice_trades)), F.lit(1))
-    widths = size.select(F.col("book").alias("__book"), F.col("symbol").alias("__symbol"), width.alias("__width"))
+    widths = F.broadcast(size.select(F.col("book").alias("__book"), F.col("symbol").alias("__symbol"), width.alias("__width")))
     cuts = begins.unionByName(ends)
-    cuts = cuts.join(widths, cuts["book"].eqNullSafe(widths["__book"]) & (cuts["symbol"] == widths["__symbol"]))
+    cuts = cuts.join(widths, cuts["book"].eqNullSafe(widths["__book"]) & (cuts["symbol"] == widths["__symbol"]), "left")
     cuts = cuts.select(
         *GROUP,
-        F.floor(F.col("at") / F.col("__width")).cast("long").alias("stretch"),
+        F.coalesce(F.floor(F.col("at") / F.col("__width")).cast("long"), F.lit(0)).alias("stretch"),
         "at",
         F.when(F.col("buy"), F.col("trade")).alias("bought"),
         F.when(~F.col("buy"), F.col("trade")).alias("sold"),
         F.col("buy").cast("int").alias("side"),
     )
-    met = carry_forward(cuts, GROUP, "stretch", ["at", "side"], ["bought", "sold"])
     # the next cut may be the first of the next stretch that has any
-    following = Window.partitionBy(*GROUP, "stretch").orderBy("at", "side")
-    first = cuts.groupBy(*GROUP, "stretch").agg(F.min("at").alias("first"))
-    first = first.select(
-        F.col("book").alias("__book"),
-        F.col("symbol").alias("__symbol"),
-        F.col("stretch").alias("__stretch"),
-        F.lead("first").over(Window.partitionBy(*GROUP).orderBy("stretch")).alias("__next"),
-    )
-    met = met.withColumn("until", F.lead("at").over(following))
-    here = met["book"].eqNullSafe(first["__book"]) & (met["symbol"] == first["__symbol"]) & (met["stretch"] == first["__stretch"])
-    met = met.join(first, here, "left").withColumn("units", F.coalesce("until", "__next") - F.col("at"))
+    met = carry_forward(cuts, GROUP, "stretch", ["at", "side"], ["bought", "sold"], following=("at", "until"))
+    met = met.withColumn("units", F.col("until") - F.col("at"))
     buy, sell = F.col("bought"), F.col("sold")
     both = buy["trade_id"].isNotNull() & sell["trade_id"].isNotNull()
     qty = F.col("units").cast("bigint")

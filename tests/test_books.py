@@ -42,6 +42,26 @@ def test_carrying_over_slices(spark):
     assert sorted(tuple(r) for r in carried.select("at", "v", "before").collect()) == expected
 
 
+def _joins(df) -> list[str]:
+    lines = df._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    return [line for line in lines if "Join " in line]
+
+
+def test_rows_are_not_joined_with_what_is_carried(spark):
+    frame = spark.createDataFrame([("a", 1, 1, 1)], "k string, day int, at int, v int")
+    assert _joins(running_total(frame, ["k"], "day", ["at"], "v", "before")) == []
+    assert _joins(carry_forward(frame, ["k"], "day", ["at"], ["v"])) == []
+    # only the few groups that are cut into stretches are sent to all trades
+    lots = _joins(fifo_trade_lots(spark.createDataFrame([], CLEAN)))
+    assert all("broadcast" in join for join in lots)
+
+
+def test_next_value_comes_from_the_next_slice_that_has_rows(spark):
+    frame = spark.createDataFrame([(None, 1, 1), (None, 1, 3), (None, 4, 9), ("b", 1, 5)], "k string, slice int, at int")
+    found = carry_forward(frame, ["k"], "slice", ["at"], [], following=("at", "until"))
+    assert {r["at"]: r["until"] for r in found.collect()} == {1: 3, 3: 9, 9: None, 5: None}
+
+
 def _unit_by_unit(trades):
     """Each unit bought and sold on its own, in order."""
     found: dict = {}
