@@ -31,10 +31,10 @@ from marktide.llm.words import mix, slices
 
 SPACE = "▁"
 UNIT = re.compile(r" *[^ \n]+| +|\n")
-#: Distinct parts that a Python worker remembers before it starts afresh.
-REMEMBERED = 50_000
+#: Distinct parts that a Python worker remembers before it starts afresh: about 50 MB, and more than a batch of texts has.
+REMEMBERED = 200_000
 #: Short parts whose lattices are searched together.
-SEARCHED = 1024
+SEARCHED = 4096
 #: Token ids that are decoded together.
 DECODED_IDS = 1 << 19
 #: Parts of more characters are searched one by one.

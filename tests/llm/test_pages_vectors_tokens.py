@@ -202,6 +202,15 @@ def test_n_best_segmentations_are_the_best_of_all(text):
 
 
 @pytest.mark.skipif(not os.path.exists(MODEL), reason="TOKENIZER_DIR has no SentencePiece model")
+def test_parts_of_a_large_batch_are_searched_once(monkeypatch):
+    encoder, searched = pieces.Encoder(_small_vocabulary(), 2), []
+    learn = encoder._learn
+    monkeypatch.setattr(encoder, "_learn", lambda parts: (searched.append(len(parts)), learn(parts)))
+    text = " ".join(f"{i:b}".translate({48: "a", 49: "b"}) for i in range(60_000))
+    assert len({tuple(ids.tolist()) for _ in range(2) for ids, _, _ in encoder.encode([text])}) == 1
+    assert searched == [60_000, 0]
+
+
 def test_round_trip(spark):
     vocabulary = pieces.load_vocabulary(MODEL)
     texts = [None, "", " ", "  two  spaces ", "line\n\nend\n", "tab\t\x00 öäü 😀 漢字", "x" * 5000, "word " * 30_000, "▁"]
