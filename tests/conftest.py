@@ -41,6 +41,14 @@ def spark():
     session.stop()
 
 
+@pytest.fixture(autouse=True)
+def nothing_stays_cached(request):
+    """Later tests plan their own scans, not those that an earlier one cached."""
+    yield
+    if "spark" in request.fixturenames:
+        request.getfixturevalue("spark").catalog.clearCache()
+
+
 def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
     con.sql("SET TimeZone = 'UTC'")
